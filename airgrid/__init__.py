@@ -9,3 +9,17 @@ tables (HTML pages, JSON bodies, language-model replies).
 
 SENTINEL = "정보 없음"  # "no information": a value, not a blank
 PLACEHOLDER = "비어 있음"  # "empty": marks blank fields inside a prompt
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python tasks need no installed copy on executors."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:  # Spark absent: nothing to ship
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

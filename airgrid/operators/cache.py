@@ -19,7 +19,9 @@ from airgrid.operators.rules import bounded_broadcast
 from airgrid.sources.tables import CACHE_COLUMNS, SIX_FIELDS
 
 SPORTS = "스포츠"
+# Fields a keyword rule sets (cast is never touched), and the fields besides the genre.
 FIVE_FIELDS = [f for f in SIX_FIELDS if f != "cast"]
+NON_GENRE = [f for f in SIX_FIELDS if f != "genre"]
 _FAR_FUTURE_DAYS = 10_000_000
 
 
@@ -43,7 +45,7 @@ def lookup_cache(slots: DataFrame, cache_unique: DataFrame) -> DataFrame:
     out = joined.withColumn("hit", hit).withColumn(
         "genre", F.when(hit, F.col("c_genre")).otherwise(F.col("genre"))
     )
-    for f in FIVE_FIELDS:
+    for f in NON_GENRE:
         out = out.withColumn(f, F.when(hit, F.col(f"c_{f}")))
     return out.drop("_hit", *[f"c_{f}" for f in SIX_FIELDS])
 
@@ -76,7 +78,7 @@ def apply_exact_overrides(misses: DataFrame, overrides: DataFrame) -> DataFrame:
     out = joined.withColumn("overridden", hit).withColumn(
         "genre", F.when(hit, F.col("r.genre")).otherwise(F.col("genre"))
     )
-    for f in FIVE_FIELDS:
+    for f in NON_GENRE:
         out = out.withColumn(f, F.when(hit, F.col(f"r.{f}")))
     return out.drop("_key", "keyword", "r")
 

@@ -1,0 +1,3 @@
+"""SQL statements of what some jobs return, for checking them with DuckDB."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airgrid.functions.text import utc_date
 from airgrid.sources.tables import SIX_FIELDS
 
 LISTING_FIELDS = [
@@ -179,7 +180,7 @@ def listing_layouts(files: DataFrame) -> DataFrame:
 def file_date(file_name: Column) -> Column:
     """The yyyy-MM-dd date that starts the last path segment, else NULL."""
     seg = F.element_at(F.split(file_name, "/"), -1)
-    return F.try_to_date(F.regexp_extract(seg, "^([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(seg, "^([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
 
 
 def daily_ids(listings: DataFrame) -> DataFrame:
@@ -222,5 +223,5 @@ def listing_files_to_cache(listings_with_time: DataFrame) -> DataFrame:
         F.max_by(F.struct(*SIX_FIELDS, "written_at"), F.struct("written_at", "file_name", "line_no")).alias("b")
     )
     return best.select(
-        "title", *[F.col(f"b.{f}").alias(f) for f in SIX_FIELDS], F.to_date(F.col("b.written_at")).alias("updated_on")
+        "title", *[F.col(f"b.{f}").alias(f) for f in SIX_FIELDS], utc_date(F.col("b.written_at")).alias("updated_on")
     )

@@ -75,14 +75,9 @@ def combined_schedule(src: Sources, run_date=None) -> tuple[DataFrame, DataFrame
 # ---------------------------------------------------------------- airings
 
 
-def enriched_airings(slots: DataFrame, cache_prev: DataFrame, src: Sources) -> DataFrame:
-    """Every slot with its six fields: cached on a hit, enriched on a miss.
-
-    A pending miss keeps its listed genre and NULL fields.  The enrichment
-    runs on distinct (title, genre) pairs and is joined back on that key.
-    """
-    looked = cache.lookup_cache(slots, cache.dedupe_title_cache(cache_prev))
-    misses = cache.find_cache_misses(slots, cache_prev)
+def enrich_misses(misses: DataFrame, src: Sources) -> DataFrame:
+    """The enrichment of ``misses``, materialised so later joins do not replan it."""
+    misses = store.cut_lineage(misses)
     enriched = enrich.enrich_titles(
         misses,
         src.table("title_overrides"),
@@ -92,6 +87,19 @@ def enriched_airings(slots: DataFrame, cache_prev: DataFrame, src: Sources) -> D
         src.table("search_pages"),
         src.table("llm_replies"),
     )
+    return store.cut_lineage(enriched)
+
+
+def enriched_airings(slots: DataFrame, cache_prev: DataFrame, src: Sources, enriched: DataFrame | None = None) -> DataFrame:
+    """Every slot with its six fields: cached on a hit, enriched on a miss.
+
+    A pending miss keeps its listed genre and NULL fields.  The enrichment
+    runs on distinct (title, genre) pairs and is joined back on that key;
+    ``enriched`` may be given precomputed for a superset of the misses.
+    """
+    looked = cache.lookup_cache(slots, cache.dedupe_title_cache(cache_prev))
+    if enriched is None:
+        enriched = enrich_misses(cache.find_cache_misses(slots, cache_prev), src)
     e = enriched.select(
         "title",
         F.col("listed_genre").alias("genre"),
@@ -183,42 +191,37 @@ def refresh_day(spark: SparkSession, data_dir: str, run_date, root: str | None =
     """Run the daily load for ``run_date``; returns the one-row summary."""
     root = root or store.output_root(spark)
     src = Sources(spark, data_dir)
-    day = F.lit(run_date).cast("date")
-
     slots, rejected = combined_schedule(src, run_date)
+    return _load_day(spark, src, run_date, root, slots, rejected, None, csv)
+
+
+def _load_day(spark, src: Sources, run_date, root: str, slots, rejected, enriched, csv: bool) -> DataFrame:
+    day = F.lit(run_date).cast("date")
     cache_prev = store.cache_snapshot_before(spark, root, run_date, src.table("title_cache"))
-    airings = store.cut_lineage(enriched_airings(slots, cache_prev, src))
+    airings = store.cut_lineage(enriched_airings(slots, cache_prev, src, enriched))
 
     n_slots = airings.count()
     quarantined = schedule.quarantine_channel_days(rejected.drop("reason"))
     if n_slots > 0:
-        listing = daily_listing(airings, last_issued_id(src, root, run_date))
+        listing = store.cut_lineage(daily_listing(airings, last_issued_id(src, root, run_date)))
         store.write_partitions(listing, f"{root}/listings", ["broadcast_date"])
         store.write_partitions(channel_listing(airings), f"{root}/channel_listings", ["broadcast_date", "channel_name"])
         if csv:
             export_csv(listing.drop("seq"), f"{root}/export/daily", ["broadcast_date"])
         cacheable = airings.where(~F.col("pending"))
-        new_cache = cache.upsert_cache(cache_prev, cacheable, run_date, src.table("title_overrides"))
+        new_cache = store.cut_lineage(cache.upsert_cache(cache_prev, cacheable, run_date, src.table("title_overrides")))
         store.write_cache_snapshot(new_cache, root, run_date)
         store.write_partitions(quarantined, f"{root}/quarantine", ["broadcast_date"])
-
-    written = store.read_partitioned(spark, f"{root}/listings", store.LISTING_DDL)
-    ids_of_day = (
-        written.where(F.col("broadcast_date") == day).agg(
-            F.min("program_id").alias("first_id"), F.max("program_id").alias("last_id")
+        ids_of_day = listing.agg(F.min("program_id").alias("first_id"), F.max("program_id").alias("last_id"))
+        after = new_cache.agg(F.count(F.lit(1)).alias("cache_after"))
+    else:
+        ids_of_day = spark.range(1).select(
+            F.lit(None).cast("bigint").alias("first_id"), F.lit(None).cast("bigint").alias("last_id")
         )
-        if written is not None and n_slots > 0
-        else spark.range(1).select(F.lit(None).cast("bigint").alias("first_id"), F.lit(None).cast("bigint").alias("last_id"))
-    )
-    stats = airings.agg(
-        F.count(F.lit(1)).alias("slots"), F.count(F.when(F.col("hit"), 1)).alias("hits")
-    )
-    rej = quarantined.where("rejected").agg(F.count(F.lit(1)).alias("rejected_days"))
+        after = cache_prev.agg(F.count(F.lit(1)).alias("cache_after"))
+    stats = airings.agg(F.count(F.lit(1)).alias("slots"), F.count(F.when(F.col("hit"), 1)).alias("hits"))
+    rej = quarantined.agg(F.count(F.when(F.col("rejected"), 1)).alias("rejected_days"))
     before = cache_prev.agg(F.count(F.lit(1)).alias("cache_before"))
-    if n_slots > 0:
-        after = store.read_cache_snapshot(spark, root, run_date).agg(F.count(F.lit(1)).alias("cache_after"))
-    else:
-        after = before.select(F.col("cache_before").alias("cache_after"))
     summary = stats
     for one_row in (rej, ids_of_day, before, after):
         summary = attach_one_row(summary, one_row)
@@ -235,10 +238,33 @@ def refresh_day(spark: SparkSession, data_dir: str, run_date, root: str | None =
 
 
 def backfill_days(spark: SparkSession, data_dir: str, dates: list, root: str | None = None) -> DataFrame:
-    """Reload ``dates`` in ascending order so IDs and cache stay consistent; one summary row per day."""
+    """Reload ``dates`` in ascending order so IDs and cache stay consistent; one summary row per day.
+
+    The day-independent work runs once for the whole range: the schedule
+    build of every date, and the enrichment of every (title, genre) whose
+    title the starting cache lacks (a day's misses are always among them,
+    since titles never leave the cache).  Each day then only looks up the
+    previous day's cache, numbers its rows and writes its partitions.
+    """
+    root = root or store.output_root(spark)
+    src = Sources(spark, data_dir)
+    wanted = sorted(set(dates))
+    if not wanted:
+        return spark.createDataFrame(
+            [], "run_date date, slots bigint, rejected_days bigint, hits bigint, first_id bigint, "
+            "last_id bigint, cache_before bigint, cache_after bigint"
+        )
+    in_range = F.col("broadcast_date").isin([F.lit(d).cast("date") for d in wanted])
+    feed = schedule.ingest_slot_feed(src.table("slot_feed").where(in_range))
+    pages = page_src.extract_slots(src.table("schedule_pages").where(in_range))
+    slots_all, rejected_all = schedule.build_schedule(schedule.combine_slot_sources(feed, pages))
+    slots_all = store.cut_lineage(slots_all)
+    rejected_all = store.cut_lineage(rejected_all)
+    enriched = enrich_misses(cache.find_cache_misses(slots_all, src.table("title_cache")), src)
     out = None
-    for d in sorted(dates):
-        row = refresh_day(spark, data_dir, d, root)
+    for d in wanted:
+        on_day = F.col("broadcast_date") == F.lit(d).cast("date")
+        row = _load_day(spark, src, d, root, slots_all.where(on_day), rejected_all.where(on_day), enriched, False)
         row = store.cut_lineage(row)
         out = row if out is None else out.unionByName(row)
     return out

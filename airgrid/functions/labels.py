@@ -37,7 +37,8 @@ HINT_GENRES = [("애니", ANIMATION, "키즈"), ("시사/교양", VARIETY, "교
 # Final genre folds: genre -> (genre, subgenre).
 GENRE_FOLDS = [(DOCUMENTARY, VARIETY, "다큐멘터리"), (ANIMATION, ANIMATION, "키즈"), (EDUCATION, VARIETY, "교육예능")]
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def split_labels(subgenre: Column) -> Column:
@@ -47,7 +48,7 @@ def split_labels(subgenre: Column) -> Column:
 
 def keep_allowed(subgenre: Column, allowed: Column) -> Column:
     """Labels allowed for the genre, in order and with repeats, joined by ', '."""
-    allowed = F.coalesce(allowed, _EMPTY)
+    allowed = F.coalesce(allowed, _empty())
     kept = F.filter(split_labels(subgenre), lambda x: F.array_contains(allowed, x))
     return F.array_join(kept, ", ")
 
@@ -77,14 +78,14 @@ def fallback_label(txt: Column, genre: Column) -> Column:
 
 def drop_forbidden(genre: Column, subgenre: Column, variety_allowed: Column) -> Column:
     """Films lose a subgenre that is wholly a variety label or the crime-thriller label."""
-    variety_allowed = F.coalesce(variety_allowed, _EMPTY)
+    variety_allowed = F.coalesce(variety_allowed, _empty())
     forbidden = F.array_contains(variety_allowed, subgenre) | (subgenre == CRIME_THRILLER)
     return F.when((genre == FILM) & F.coalesce(forbidden, F.lit(False)), F.lit("")).otherwise(subgenre)
 
 
 def drop_conflicting(genre: Column, subgenre: Column, drama_allowed: Column) -> Column:
     """Comedy stays; variety loses drama-only labels; drama loses anything not one allowed label."""
-    drama_allowed = F.coalesce(drama_allowed, _EMPTY)
+    drama_allowed = F.coalesce(drama_allowed, _empty())
     in_drama = F.coalesce(F.array_contains(drama_allowed, subgenre), F.lit(False))
     return (
         F.when(subgenre == COMEDY, subgenre)
@@ -98,7 +99,7 @@ def repair(genre, subgenre, description, hint, allowed, rules, drama_allowed) ->
     """Allowed labels if any; else a keyword guess that survives the checks; else the fallback."""
     desc = F.coalesce(description, F.lit(""))
     hint = F.coalesce(hint, F.lit(""))
-    allowed = F.coalesce(allowed, _EMPTY)
+    allowed = F.coalesce(allowed, _empty())
     tier1 = keep_allowed(subgenre, allowed)
     guess = drop_conflicting(genre, classify(normalize_for_keywords(F.concat_ws(" ", hint, desc)), rules), drama_allowed)
     tier3 = fallback_label(F.concat_ws(" ", desc, hint), genre)

@@ -29,8 +29,12 @@ _AIRTIME = "^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 
 def _page_order() -> Window:
-    """Page order inside a channel-day; repeated seq values fall back to text order."""
-    return Window.partitionBy(*DAY).orderBy("seq", "airtime", "raw_title")
+    """Page order inside a channel-day; repeated seq values fall back to text order.
+
+    Rows equal in seq, airtime and raw_title are ordered by genre (NULL
+    first), so the result never depends on how the input was partitioned.
+    """
+    return Window.partitionBy(*DAY).orderBy("seq", "airtime", "raw_title", "genre")
 
 
 # ---------------------------------------------------------------- ingest
@@ -194,7 +198,7 @@ def merge_repeated_titles(rows: DataFrame) -> DataFrame:
     start = F.col("title").isNull() | prev.isNull() | (F.col("title") != prev)
     df = rows.withColumn("_start", start.cast("int"))
     df = df.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    order = F.struct("seq", "airtime", "raw_title")
+    order = F.struct("seq", "airtime", "raw_title", "genre")
     first = F.struct("seq", "airtime", "raw_title", "title", "episode", "genre")
     out = df.groupBy(*DAY, "_run").agg(
         F.min_by(first, order).alias("f"),

@@ -69,13 +69,14 @@ def _misses(spark, data_dir) -> DataFrame:
 def _stages(spark, data_dir) -> dict[str, DataFrame]:
     src = _src(spark, data_dir)
     return enrich.enrichment_stages(
-        _misses(spark, data_dir),
+        store.cut_lineage(_misses(spark, data_dir)),
         src.table("title_overrides"),
         src.table("label_rules"),
         src.table("catalog_search"),
         src.table("catalog_items"),
         src.table("search_pages"),
         src.table("llm_replies"),
+        cut=store.cut_lineage,
     )
 
 
@@ -90,7 +91,7 @@ def ingest_slot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest landing per channel-day, repeats collapsed; written partitioned by broadcast_date."""
     root = state_root(spark, data_dir, "clean_feed")
     kept = _feed(spark, data_dir)
-    store.write_partitions(kept, f"{root}/slots", ["broadcast_date"])
+    store.write_partitions(kept, f"{root}/slots", ["broadcast_date"], cluster_by=["broadcast_date", "channel"])
     store.write_partitions(schedule.ingest_report(_src(spark, data_dir).table("slot_feed")), f"{root}/report", [])
     out = spark.read.parquet(f"{root}/slots")
     return out.select(*schedule.FEED_COLUMNS)
@@ -155,7 +156,7 @@ def build_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_root(spark, data_dir, "schedule")
     slots, rejected = schedule.build_schedule(_feed(spark, data_dir))
     slots = slots.select(*schedule.SCHEDULE_COLUMNS)
-    store.write_partitions(slots, f"{root}/slots", ["broadcast_date"])
+    store.write_partitions(slots, f"{root}/slots", ["broadcast_date"], cluster_by=["broadcast_date", "channel"])
     store.write_partitions(rejected, f"{root}/quarantine", ["broadcast_date"])
     return spark.read.parquet(f"{root}/slots").select(*schedule.SCHEDULE_COLUMNS)
 

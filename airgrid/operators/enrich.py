@@ -25,6 +25,8 @@ never written to the cache.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +99,17 @@ def enrichment_stages(
     rank_overrides: dict[str, int] = catalog.RANK_OVERRIDES,
     image_base: str = catalog.IMAGE_BASE,
     country: str = "KR",
+    cut: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Every intermediate table of the enrichment, by name."""
+    """Every intermediate table of the enrichment, by name.
+
+    ``cut`` materialises a table that later steps read more than once (the
+    pairs before translation, which feed both the translation lookup and its
+    join, and the pairs before the fill, which split into two branches); a
+    reliable checkpoint there keeps the plan small and makes a lost executor
+    recompute only the last step.  Without it the plan stays lazy.
+    """
+    cut = cut or (lambda d: d)
     overridden, sports, rest = _settled(misses, overrides)
 
     parsed_search = catalog.parse_catalog_search(catalog_search)
@@ -118,7 +129,7 @@ def enrichment_stages(
     df = df.withColumn("genre", F.col("_gs.genre")).withColumn("subgenre", F.col("_gs.subgenre")).drop("_gs")
     df = labels.with_label_context(df, label_rules)
     df = df.withColumn("subgenre", L.drop_forbidden(F.col("genre"), F.col("subgenre"), labels.allowed_for(F.lit(L.VARIETY))))
-    df = labels.drop_context(df)
+    df = cut(labels.drop_context(df))
 
     translations = completion.apply_translations(df.select("cast"), llm_replies)
     tr = translations.select(F.col("cast").alias("_tc"), F.col("translated").alias("_tr"), F.col("pending").alias("_tp"))
@@ -139,7 +150,7 @@ def enrichment_stages(
     df = labels.drop_context(df)
     repaired = df
 
-    df = completion.select_incomplete(df)
+    df = cut(completion.select_incomplete(df))
     incomplete = df
     filled = completion.apply_fill_replies(df.where("selected"), llm_replies)
     filled = labels.with_label_context(filled, label_rules)

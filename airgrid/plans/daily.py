@@ -86,6 +86,7 @@ def enrich_misses(misses: DataFrame, src: Sources) -> DataFrame:
         src.table("catalog_items"),
         src.table("search_pages"),
         src.table("llm_replies"),
+        cut=store.cut_lineage,
     )
     return store.cut_lineage(enriched)
 

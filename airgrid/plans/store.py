@@ -57,8 +57,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``."""
+def write_partitions(
+    df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", cluster_by: list[str] | None = None
+) -> None:
+    """Overwrite only the partitions present in ``df``.
+
+    With ``cluster_by`` (the partition columns followed by a finer key) rows
+    are first range-partitioned on those columns, so each task writes a few
+    contiguous dates instead of a file for every date it holds, and a date
+    too large for one task is split across several by the finer key.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airgrid.functions import text
 from airgrid.operators import cache, catalog, completion, enrich, ids, labels, requests, rules, schedule
-from airgrid.plans import daily, rounds, store
+from airgrid.plans import backfill, daily, rounds, store
 from airgrid.sources import listings as listing_src
 from airgrid.sources import pages as page_src
 from airgrid.sources import search
@@ -323,7 +323,7 @@ def refresh_day(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
 def backfill_days(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
     """Reload every landed broadcast date in order (or the given dates)."""
     ds = dates if dates is not None else daily.feed_dates(_src(spark, data_dir))
-    return daily.backfill_days(spark, data_dir, ds, state_root(spark, data_dir, "backfill"))
+    return backfill.backfill_days(spark, data_dir, ds, state_root(spark, data_dir, "backfill"))
 
 
 def enrichment_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,39 +238,6 @@ def _load_day(spark, src: Sources, run_date, root: str, slots, rejected, enriche
     )
 
 
-def backfill_days(spark: SparkSession, data_dir: str, dates: list, root: str | None = None) -> DataFrame:
-    """Reload ``dates`` in ascending order so IDs and cache stay consistent; one summary row per day.
-
-    The day-independent work runs once for the whole range: the schedule
-    build of every date, and the enrichment of every (title, genre) whose
-    title the starting cache lacks (a day's misses are always among them,
-    since titles never leave the cache).  Each day then only looks up the
-    previous day's cache, numbers its rows and writes its partitions.
-    """
-    root = root or store.output_root(spark)
-    src = Sources(spark, data_dir)
-    wanted = sorted(set(dates))
-    if not wanted:
-        return spark.createDataFrame(
-            [], "run_date date, slots bigint, rejected_days bigint, hits bigint, first_id bigint, "
-            "last_id bigint, cache_before bigint, cache_after bigint"
-        )
-    in_range = F.col("broadcast_date").isin([F.lit(d).cast("date") for d in wanted])
-    feed = schedule.ingest_slot_feed(src.table("slot_feed").where(in_range))
-    pages = page_src.extract_slots(src.table("schedule_pages").where(in_range))
-    slots_all, rejected_all = schedule.build_schedule(schedule.combine_slot_sources(feed, pages))
-    slots_all = store.cut_lineage(slots_all)
-    rejected_all = store.cut_lineage(rejected_all)
-    enriched = enrich_misses(cache.find_cache_misses(slots_all, src.table("title_cache")), src)
-    out = None
-    for d in wanted:
-        on_day = F.col("broadcast_date") == F.lit(d).cast("date")
-        row = _load_day(spark, src, d, root, slots_all.where(on_day), rejected_all.where(on_day), enriched, False)
-        row = store.cut_lineage(row)
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
 def feed_dates(src: Sources) -> list:
     """Broadcast dates present in the feed or the pages (a small distinct aggregate)."""
     d = src.table("slot_feed").select("broadcast_date").unionByName(src.table("schedule_pages").select("broadcast_date"))

@@ -198,3 +198,79 @@ UNTRANSLATED_CAST_SQL = """
 select "cast", coalesce("cast" <> '' and regexp_full_match("cast", '[\\x00-\\x7F]+'), false) as selected
 from (select distinct "cast" from title_cache)
 """
+
+# Broadcast tags dropped from titles as whole words, ignoring case.
+_TAGS = ", ".join(f"'{t.lower()}'" for t in [
+    "수목드라마", "월화드라마", "일일드라마", "주말드라마", "재방송", "특별판",
+    "스페셜", "본방송", "본", "재", "특집", "종영", "마지막회", "최종화",
+    "HD", "SD", "NEW", "다시보기",
+])
+# Word characters as Java's Unicode mode sees them, and its white space.
+_WORD = r"\pL\pM\p{Nd}\p{Nl}\p{Pc}"
+_SPACE = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
+_PUNCT_RUN = "[“”\"'':\\-|·,~!@#$%^&*+=]+"
+
+
+def _clean_title(expr: str) -> str:
+    """The clean title in SQL; whole-word tags are dropped by splitting into word and non-word runs."""
+    s = f"regexp_replace({expr}, '\\([^)]*\\)', '', 'g')"
+    s = f"regexp_replace({s}, '\\[[^\\]]*\\]', '', 'g')"
+    s = f"regexp_replace({s}, '〈[^〉\\n]*〉', '', 'g')"
+    s = f"regexp_replace({s}, '<[^>\\n]*>', '', 'g')"
+    s = (
+        f"array_to_string(list_filter(regexp_extract_all({s}, '[{_WORD}]+|[^{_WORD}]+'), "
+        f"lambda t: lower(t) not in ({_TAGS})), '')"
+    )
+    s = f"regexp_replace({s}, '\\p{{Nd}}+부', '', 'g')"
+    s = f"regexp_replace({s}, '{_PUNCT_RUN}', ' ', 'g')"
+    s = f"regexp_replace({s}, '{_SPACE}+', ' ', 'g')"
+    s = f"regexp_replace({s}, '([가-힣]){_SPACE}+([A-Za-z])', '\\1\\2', 'g')"
+    s = f"regexp_replace({s}, '([A-Za-z]){_SPACE}+([가-힣])', '\\1\\2', 'g')"
+    s = f"regexp_replace({s}, '^[()\\[\\]〈〉 ]+|[()\\[\\]〈〉 ]+$', '', 'g')"
+    return f"regexp_replace({s}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+# Raw titles of the merged slots with their clean title keys.
+CLEAN_TITLE_SQL = f"""
+with e as ({EPISODE_SQL})
+select raw_title, {_clean_title('rest')} as title from e
+"""
+
+# The clean, timed slots of every accepted channel-day.
+SCHEDULE_SQL = f"""
+with m as ({MERGED_SLOTS_SQL}),
+e as (select *, coalesce(regexp_extract(raw_title, '\\p{{Nd}}{{1,4}}회', 0), '') as episode from m),
+r as (select *, case when episode = '' then raw_title else replace(raw_title, episode, '') end as rest from e)
+select channel, broadcast_date, seq, airtime, raw_title, {_clean_title('rest')} as title, episode, genre, runtime
+from r
+"""
+
+# Slots with cached fields attached by exact title; a hit replaces the listed genre.
+CACHE_LOOKUP_SQL = f"""
+with s as ({SCHEDULE_SQL}), c as ({UNIQUE_CACHE_SQL})
+select s.channel, s.broadcast_date, s.seq, s.title, c.title is not null as hit,
+       case when c.title is not null then c.genre else s.genre end as genre,
+       c.subgenre, c.description, c.thumbnail, c.age_rating, c."cast"
+from s left join c on s.title = c.title
+"""
+
+# Distinct (title, genre) of slots whose title the cache lacks, with airing counts.
+CACHE_MISS_SQL = f"""
+with s as ({SCHEDULE_SQL})
+select title, genre, count(*) as airings from s
+where title is not null and title not in (select title from title_cache where title is not null)
+group by title, genre
+"""
+
+# Per broadcast date: airings, cache hits, sports misses, distinct lookups needed and the hit rate.
+HIT_RATE_SQL = f"""
+with s as ({SCHEDULE_SQL}),
+j as (select s.*, s.title in (select title from title_cache where title is not null) as hit from s)
+select broadcast_date, count(*) as airings,
+       count(*) filter (where coalesce(hit, false)) as hits,
+       count(*) filter (where not coalesce(hit, false) and genre = '스포츠') as sports,
+       count(distinct (title, genre)) filter (
+         where not coalesce(hit, false) and genre is distinct from '스포츠' and title is not null) as miss_titles,
+       count(*) filter (where coalesce(hit, false)) / count(*) as hit_rate
+from j group by broadcast_date
+"""

@@ -28,6 +28,11 @@ CASES = [
     ("normalize_age_rating", ref.AGE_RATING_SQL),
     ("sentinel_to_null", ref.SENTINEL_FREE_SQL),
     ("select_untranslated", ref.UNTRANSLATED_CAST_SQL),
+    ("clean_titles", ref.CLEAN_TITLE_SQL),
+    ("build_schedule", ref.SCHEDULE_SQL),
+    ("lookup_cache", ref.CACHE_LOOKUP_SQL),
+    ("find_cache_misses", ref.CACHE_MISS_SQL),
+    ("cache_hit_rate", ref.HIT_RATE_SQL),
 ]
 
 

@@ -274,3 +274,47 @@ select broadcast_date, count(*) as airings,
        count(*) filter (where coalesce(hit, false)) / count(*) as hit_rate
 from j group by broadcast_date
 """
+
+# Missed titles whose twice-cleaned title is a curated exact keyword take that rule's six fields.
+EXACT_OVERRIDE_SQL = f"""
+with m as ({CACHE_MISS_SQL}),
+k as (select priority, kw from (select priority, unnest(keywords) as kw from title_overrides
+                                where match_kind = 'exact') where kw is not null),
+x as (
+  select m.title, m.genre, min(k.priority) as p
+  from m left join k on k.kw = {_clean_title('m.title')}
+  group by m.title, m.genre
+)
+select x.title, x.p is not null as overridden,
+       case when x.p is null then x.genre else o.genre end as genre,
+       o.subgenre, o.description, o.thumbnail, o.age_rating, o."cast"
+from x left join title_overrides o on o.priority = x.p
+"""
+
+# Cache rows whose title contains a keyword (ignoring case) take the first such rule's five fields.
+KEYWORD_OVERRIDE_SQL = """
+with c as (select row_number() over () as rid, * from title_cache),
+k as (
+  select priority, lower(kw) as kw
+  from (select priority, unnest(keywords) as kw from title_overrides where match_kind = 'keyword')
+  where kw is not null and lower(kw) <> ''
+),
+hit as (
+  select c.rid, min(k.priority) as p from c join k on contains(lower(c.title), k.kw) group by c.rid
+)
+select c.title, hit.p as rule,
+       case when hit.p is null then c.genre else o.genre end as genre,
+       case when hit.p is null then c.subgenre else o.subgenre end as subgenre,
+       case when hit.p is null then c.description else o.description end as description,
+       case when hit.p is null then c.thumbnail else o.thumbnail end as thumbnail,
+       case when hit.p is null then c.age_rating else o.age_rating end as age_rating,
+       c."cast"
+from c left join hit using (rid) left join title_overrides o on o.priority = hit.p
+"""
+
+# Fixed metadata of sports titles.
+SPORTS_DEFAULTS_SQL = f"""
+select distinct title, '스포츠' as genre, '스포츠' as subgenre, title as description, '' as thumbnail,
+       '전체 이용가' as age_rating, '정보 없음' as "cast"
+from ({SCHEDULE_SQL}) where genre = '스포츠'
+"""

@@ -33,6 +33,9 @@ CASES = [
     ("lookup_cache", ref.CACHE_LOOKUP_SQL),
     ("find_cache_misses", ref.CACHE_MISS_SQL),
     ("cache_hit_rate", ref.HIT_RATE_SQL),
+    ("apply_exact_overrides", ref.EXACT_OVERRIDE_SQL),
+    ("apply_keyword_overrides", ref.KEYWORD_OVERRIDE_SQL),
+    ("apply_genre_defaults", ref.SPORTS_DEFAULTS_SQL),
 ]
 
 

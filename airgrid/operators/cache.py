@@ -97,7 +97,15 @@ def apply_genre_defaults(pairs: DataFrame) -> DataFrame:
 
 
 def keyword_override_rules(overrides: DataFrame) -> DataFrame:
-    """Keyword rules as one row holding an array sorted by priority, keywords lower-cased."""
+    """Keyword rules as one row holding an array sorted by priority, keywords lower-cased.
+
+    The row is broadcast to every fact row, so the rule count is checked
+    against the broadcast bound first.
+    """
+    from airgrid.operators.rules import MAX_BROADCAST_RULES
+
+    if overrides.limit(MAX_BROADCAST_RULES + 1).count() > MAX_BROADCAST_RULES:
+        raise ValueError(f"title override table has more than {MAX_BROADCAST_RULES} rows")
     rules = overrides.where(F.col("match_kind") == "keyword").select(
         "priority",
         F.filter(

@@ -318,3 +318,89 @@ select distinct title, '스포츠' as genre, '스포츠' as subgenre, title as d
        '전체 이용가' as age_rating, '정보 없음' as "cast"
 from ({SCHEDULE_SQL}) where genre = '스포츠'
 """
+
+
+def _squash(expr: str) -> str:
+    """White space runs made one space, then both ends stripped."""
+    s = f"regexp_replace({expr}, '{_SPACE}+', ' ', 'g')"
+    return f"regexp_replace({s}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+# Catalogue search terms of the distinct cache titles: brackets and punctuation become spaces.
+SEARCH_TERMS_SQL = f"""
+select title, {_squash(f"regexp_replace(title, '[()\\[\\]〈〉“”\"'':\\-|·,~!@#$%^&*+=]+', ' ', 'g')")} as terms
+from (select distinct title from title_cache)
+"""
+
+
+def _url_terms(expr: str) -> str:
+    s = f"regexp_replace({expr}, '<[^>\\n]*>', '', 'g')"
+    s = f"regexp_replace({s}, '\\[[^\\]\\n]*\\]', '', 'g')"
+    s = f"regexp_replace({s}, '\\([^)\\n]*\\)', '', 'g')"
+    s = f"regexp_replace({s}, '〈[^〉\\n]*〉', '', 'g')"
+    return _squash(f"regexp_replace({s}, '{_PUNCT_RUN}', ' ', 'g')")
+
+
+# Web-search terms of the distinct cache titles: bracketed groups and punctuation removed.
+URL_TERMS_SQL = f"""
+select title, {_url_terms('title')} as terms from (select distinct title from title_cache)
+"""
+
+
+def _free_text(expr: str) -> str:
+    s = f"regexp_replace({expr}, '\\([^)]*\\)', '', 'g')"
+    s = f"regexp_replace({s}, '〈[^〉\\n]*〉', '', 'g')"
+    return f"regexp_replace({_squash(s)}, ',{_SPACE}*,', ',', 'g')"
+
+
+# Cache descriptions without asides, with squashed spaces and doubled commas collapsed.
+FREE_TEXT_SQL = f"""
+select title, description, {_free_text('description')} as clean from title_cache
+"""
+
+# Cache rows with double quotes removed from the subgenre and the description squashed ('' when missing).
+TIDY_FIELDS_SQL = f"""
+select title, replace(subgenre, '"', '') as subgenre, {_squash("coalesce(description, '')")} as description
+from title_cache
+"""
+
+# Cache subgenres reduced to the labels allowed for the row's genre, in order, repeats kept.
+KEPT_LABELS_SQL = f"""
+with a as ({ALLOWED_LABELS_SQL})
+select c.title, c.genre, c.subgenre,
+       coalesce(array_to_string(list_filter(
+         list_transform(string_split(c.subgenre, ','), lambda p: {_squash('p')}),
+         lambda p: coalesce(list_contains(a.labels, p), false)), ', '), '') as kept
+from title_cache c left join a on a.genre = c.genre
+"""
+
+# Documentary, animation and education rows folded into fixed genres and subgenres.
+FOLDED_GENRES_SQL = """
+select title,
+       case genre when '다큐' then '예능' when '애니' then '애니' when '교육' then '예능' else genre end as genre,
+       case genre when '다큐' then '다큐멘터리' when '애니' then '키즈' when '교육' then '교육예능' else subgenre end
+         as subgenre
+from title_cache
+"""
+
+# Films lose a subgenre that is wholly a variety label or the crime-thriller label.
+FILM_LABELS_SQL = """
+select title, genre,
+       case when genre = '영화' and (subgenre = '범죄 스릴러_수사극' or subgenre in (
+              select label from label_rules where genre = '예능' and label is not null))
+            then '' else subgenre end as subgenre
+from title_cache
+"""
+
+# Drama-only labels dropped from variety rows; drama rows keep only one exact allowed label.
+CONFLICTING_LABELS_SQL = """
+select title, genre,
+       case when subgenre = '코미디' then subgenre
+            when genre = '예능' and subgenre in ('휴먼', '로맨스', '판타지', '무협', '공포', '복수', '의학',
+                 '웹툰_소설 원작', '정치_권력', '법정', '청춘', '오피스 드라마', '사극_시대극', '타임슬립',
+                 '범죄 스릴러_수사극') then ''
+            when genre = '드라마' and (subgenre is null or subgenre not in (
+                 select label from label_rules where genre = '드라마' and label is not null)) then ''
+            else subgenre end as subgenre
+from title_cache
+"""

@@ -36,6 +36,14 @@ CASES = [
     ("apply_exact_overrides", ref.EXACT_OVERRIDE_SQL),
     ("apply_keyword_overrides", ref.KEYWORD_OVERRIDE_SQL),
     ("apply_genre_defaults", ref.SPORTS_DEFAULTS_SQL),
+    ("clean_search_terms", ref.SEARCH_TERMS_SQL),
+    ("clean_url_terms", ref.URL_TERMS_SQL),
+    ("clean_free_text", ref.FREE_TEXT_SQL),
+    ("tidy_text_fields", ref.TIDY_FIELDS_SQL),
+    ("keep_allowed_labels", ref.KEPT_LABELS_SQL),
+    ("fold_genres", ref.FOLDED_GENRES_SQL),
+    ("drop_forbidden_labels", ref.FILM_LABELS_SQL),
+    ("drop_conflicting_labels", ref.CONFLICTING_LABELS_SQL),
 ]
 
 

@@ -55,7 +55,7 @@ def keep_allowed(subgenre: Column, allowed: Column) -> Column:
 
 def normalize_for_keywords(c: Column) -> Column:
     """Non-word characters to spaces, lower-case, squash and strip."""
-    return squash_ws(F.lower(F.regexp_replace(c, "(?U)[^\\p{L}\\p{N}_\\s]", " ")))
+    return squash_ws(F.lower(F.regexp_replace(c, "(?U)[^\\p{L}\\p{Nd}_\\s]", " ")))
 
 
 def classify(text_norm: Column, rules: Column) -> Column:

@@ -320,6 +320,10 @@ from ({SCHEDULE_SQL}) where genre = '스포츠'
 """
 
 
+def _strip_space(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
 def _squash(expr: str) -> str:
     """White space runs made one space, then both ends stripped."""
     s = f"regexp_replace({expr}, '{_SPACE}+', ' ', 'g')"
@@ -369,7 +373,7 @@ KEPT_LABELS_SQL = f"""
 with a as ({ALLOWED_LABELS_SQL})
 select c.title, c.genre, c.subgenre,
        coalesce(array_to_string(list_filter(
-         list_transform(string_split(c.subgenre, ','), lambda p: {_squash('p')}),
+         list_transform(string_split(c.subgenre, ','), lambda p: {_strip_space('p')}),
          lambda p: coalesce(list_contains(a.labels, p), false)), ', '), '') as kept
 from title_cache c left join a on a.genre = c.genre
 """
@@ -404,3 +408,77 @@ select title, genre,
             else subgenre end as subgenre
 from title_cache
 """
+
+
+def _keyword_form(expr: str) -> str:
+    """Text as keyword rules compare it: non-word characters to spaces, lower-cased, squashed."""
+    return _squash(f"lower(regexp_replace({expr}, '[^\\pL\\p{{Nd}}_\\t\\n\\x{{0B}}\\f\\r\\x{{85}}\\p{{Z}}]', ' ', 'g'))")
+
+
+# Per cache row, the label of the first keyword rule of its genre found in the description.
+KEYWORD_GUESS_SQL = f"""
+with c as (select row_number() over () as rid, * from title_cache),
+t as (select rid, {_keyword_form("' ' || coalesce(description, '')")} as txt from c),
+k as (
+  select priority, genre, {_keyword_form('keyword')} as kw from label_rules
+  where genre is not null and keyword is not null
+),
+m as (
+  select c.rid, min(k.priority) as p
+  from c join t using (rid) join k on k.genre = c.genre and k.kw <> '' and contains(t.txt, k.kw)
+  group by c.rid
+)
+select c.title, c.genre, c.description, coalesce(l.label, '') as guess
+from c left join m using (rid) left join label_rules l on l.priority = m.p
+"""
+
+# Fixed keyword groups of the last-resort label, in the order they are tried.
+_FALLBACK_GROUPS = [
+    (["키즈", "어린이", "유아", "동요", "TV만화", "아동"], "애니", "키즈"),
+    (["교육", "학습", "영어", "수학", "학교", "과학"], "예능", "교육예능"),
+    (["정보", "생활", "교양", "인문학", "문화", "지식"], "예능", "교양"),
+]
+_FALLBACK_CASES = " ".join(
+    "when " + " or ".join(f"contains(txt, '{k}')" for k in words)
+    + f" then case when genre = '{need}' then '{label}' else '' end"
+    for words, need, label in _FALLBACK_GROUPS
+)
+
+# Per cache row, the label of the first fallback keyword group found in the description.
+FALLBACK_LABEL_SQL = f"""
+select title, genre, case {_FALLBACK_CASES} else '' end as label
+from (select *, coalesce(description, '') || ' ' as txt from title_cache)
+"""
+
+# Per cache genre: rows, blank subgenres, rows whose labels are all allowed, and the rest.
+LABEL_REPORT_SQL = f"""
+with a as ({ALLOWED_LABELS_SQL}),
+r as (
+  select c.genre, c.subgenre is null or c.subgenre = '' or c.subgenre = '정보 없음' as blank,
+         list_filter(list_transform(string_split(coalesce(c.subgenre, ''), ','), lambda p: {_strip_space('p')}),
+                     lambda p: p <> '') as labs,
+         a.labels
+  from title_cache c left join a on a.genre = c.genre
+),
+f as (
+  select genre, blank,
+         len(labs) > 0 and len(list_filter(labs, lambda p: not coalesce(list_contains(labels, p), false))) = 0 as ok
+  from r
+)
+select genre, count(*) as rows, count(*) filter (where blank) as blank,
+       count(*) filter (where not blank and ok) as all_allowed,
+       count(*) filter (where not blank and not ok) as some_unknown
+from f group by genre
+"""
+
+# Every channel paired with the newest landed broadcast date, with its date text and label.
+SCHEDULE_REQUESTS_SQL = """
+with rd as (
+  select max(broadcast_date) as d
+  from (select broadcast_date from slot_feed union all select broadcast_date from schedule_pages)
+)
+select channel, rd.d as broadcast_date, strftime(rd.d, '%Y-%m-%d') as date_text,
+       month(rd.d) || '월 ' || day(rd.d) || '일 (' || ['월', '화', '수', '목', '금', '토', '일'][isodow(rd.d)] || ')'
+         as date_label
+from channel_list cross join rd
+"""

@@ -44,6 +44,10 @@ CASES = [
     ("fold_genres", ref.FOLDED_GENRES_SQL),
     ("drop_forbidden_labels", ref.FILM_LABELS_SQL),
     ("drop_conflicting_labels", ref.CONFLICTING_LABELS_SQL),
+    ("classify_by_keywords", ref.KEYWORD_GUESS_SQL),
+    ("fallback_label", ref.FALLBACK_LABEL_SQL),
+    ("label_quality_report", ref.LABEL_REPORT_SQL),
+    ("build_schedule_requests", ref.SCHEDULE_REQUESTS_SQL),
 ]
 
 

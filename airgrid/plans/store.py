@@ -42,13 +42,16 @@ def output_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at the configured checkpoint folder when it has none yet."""
+    """Point the SparkContext at the session's checkpoint folder when it has none yet.
+
+    ``spark.checkpoint.dir`` is used when set.  Otherwise checkpoints go to a
+    folder under the state root (``spark.airgrid.output.dir`` or the
+    warehouse), which is shared storage on a cluster.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         ckpt = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-        if not ckpt:
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared checkpoint folder")
-        sc.setCheckpointDir(ckpt)
+        sc.setCheckpointDir(ckpt or f"{output_root(spark)}/checkpoints")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -482,3 +482,114 @@ select channel, rd.d as broadcast_date, strftime(rd.d, '%Y-%m-%d') as date_text,
          as date_label
 from channel_list cross join rd
 """
+
+
+def _latest_row(table: str, keys: str) -> str:
+    return f"""
+  select * from (
+    select *, row_number() over (partition by {keys} order by fetched_at desc, body asc nulls last) as rn
+    from {table}
+  ) where rn = 1
+"""
+
+
+_OBJECT = "coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false)"
+
+# Per item and kind, the latest landed body and whether it is a JSON object.
+ITEM_BODIES_SQL = f"""
+select content_type, content_id, kind,
+       case when body is null then 'failed' when {_OBJECT} then 'ok' else 'malformed' end as status,
+       fetched_at, body
+from ({_latest_row("(select * from catalog_items where kind in ('detail', 'credits', 'ratings'))",
+                   "content_type, content_id, kind")})
+"""
+
+# Per query and content type, the latest search response's status and its integer result IDs.
+SEARCH_RESULTS_SQL = f"""
+with l as ({_latest_row('catalog_search', 'query, content_type')}),
+s as (
+  select *,
+    case when body is null then 'failed'
+         when not {_OBJECT} or coalesce(json_type(body, '$.results'), '') <> 'ARRAY' then 'malformed'
+         when json_array_length(body, '$.results') = 0 then 'empty'
+         else 'ok' end as status
+  from l
+)
+select query, content_type, status,
+  case when status = 'ok' then
+    list_transform(
+      list_filter(json_extract(body, '$.results[*]'),
+                  lambda e: coalesce(json_type(e, '$.id') in ('BIGINT', 'UBIGINT'), false)),
+      lambda e: cast(json_extract(e, '$.id') as bigint))
+  else [] end as ids,
+  fetched_at
+from s
+"""
+
+# Per missed (title, genre): the first usable content type in genre order and its item, or pending.
+CATALOG_MATCH_SQL = f"""
+with m as ({CACHE_MISS_SQL}),
+p as ({SEARCH_RESULTS_SQL}),
+j as (
+  select m.title, m.genre, m.genre in ('드라마', '예능', '보도') as tv_first,
+         tv.status as tv_status, tv.ids as tv_ids, mv.status as mv_status, mv.ids as mv_ids
+  from m
+  left join p tv on tv.query = m.title and tv.content_type = 'tv'
+  left join p mv on mv.query = m.title and mv.content_type = 'movie'
+),
+x as (
+  select title, genre,
+         case when tv_first then 'tv' else 'movie' end as t1,
+         case when tv_first then tv_status else mv_status end as s1,
+         case when tv_first then tv_ids else mv_ids end as i1,
+         case when tv_first then 'movie' else 'tv' end as t2,
+         case when tv_first then mv_status else tv_status end as s2,
+         case when tv_first then mv_ids else tv_ids end as i2
+  from j
+),
+c as (
+  select *, case when s1 = 'ok' then 1 when s1 is not null and s2 = 'ok' then 2 end as pick,
+         case when title = '인간극장' then 2 else 1 end as rank
+  from x
+)
+select title, genre, pick is not null as matched,
+       pick is null and (s1 is null or s2 is null) as pending,
+       case pick when 1 then t1 when 2 then t2 end as content_type,
+       case pick when 1 then coalesce(i1[rank], i1[1]) when 2 then coalesce(i2[rank], i2[1]) end as content_id
+from c
+"""
+
+_MATCHED_ITEMS = f"""
+matched as (select distinct content_type, content_id from ({CATALOG_MATCH_SQL}) where matched),
+items as (
+  select i.* from ({ITEM_BODIES_SQL}) i join matched using (content_type, content_id)
+)
+"""
+
+# The first five named cast members of each matched item's credits, in list order.
+TOP_CAST_SQL = f"""
+with {_MATCHED_ITEMS}
+select content_type, content_id,
+       array_to_string(list_filter(
+         list_transform(coalesce(json_extract(body, '$.cast[*]'), []), lambda e: json_extract_string(e, '$.name')),
+         lambda n: n is not null)[1:5], ', ') as "cast"
+from items where kind = 'credits' and status = 'ok'
+"""
+
+# Overview, poster URL and genre IDs and names of each matched item's detail body.
+CATALOG_DETAILS_SQL = f"""
+with {_MATCHED_ITEMS},
+d as (select content_type, content_id, body from items where kind = 'detail' and status = 'ok')
+select content_type, content_id,
+       coalesce(json_extract_string(body, '$.overview'), '') as description,
+       case when json_type(body, '$.poster_path') = 'VARCHAR' and json_extract_string(body, '$.poster_path') <> ''
+            then 'https://image.tmdb.org/t/p/w500' || json_extract_string(body, '$.poster_path') else '' end
+         as thumbnail,
+       list_transform(
+         list_filter(coalesce(json_extract(body, '$.genres[*]'), []),
+                     lambda g: coalesce(json_type(g, '$.id') in ('BIGINT', 'UBIGINT'), false)),
+         lambda g: cast(json_extract(g, '$.id') as int)) as genre_ids,
+       list_transform(coalesce(json_extract(body, '$.genres[*]'), []), lambda g: json_extract_string(g, '$.name'))
+         as genre_names
+from d
+"""

@@ -48,6 +48,11 @@ CASES = [
     ("fallback_label", ref.FALLBACK_LABEL_SQL),
     ("label_quality_report", ref.LABEL_REPORT_SQL),
     ("build_schedule_requests", ref.SCHEDULE_REQUESTS_SQL),
+    ("parse_catalog_items", ref.ITEM_BODIES_SQL),
+    ("parse_catalog_search", ref.SEARCH_RESULTS_SQL),
+    ("select_catalog_match", ref.CATALOG_MATCH_SQL),
+    ("top_cast", ref.TOP_CAST_SQL),
+    ("extract_catalog_details", ref.CATALOG_DETAILS_SQL),
 ]
 
 

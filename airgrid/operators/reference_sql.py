@@ -593,3 +593,33 @@ select content_type, content_id,
          as genre_names
 from d
 """
+
+# Age certification of each matched item with a ratings row: TV takes the first KR entry's rating;
+# films take the last KR entry with a non-empty certification, and its first such certification.
+CERTIFICATION_SQL = f"""
+with {_MATCHED_ITEMS},
+r as (
+  select content_type, content_id, case when status = 'ok' then body end as body
+  from items where kind = 'ratings'
+),
+e as (
+  select content_type, content_id,
+    list_filter(coalesce(json_extract(body, '$.results[*]'), []),
+                lambda x: json_extract_string(x, '$.iso_3166_1') = 'KR') as kr
+  from r
+),
+f as (
+  select content_type, content_id, kr,
+    list_filter(
+      list_transform(kr, lambda x: list_filter(
+        list_transform(coalesce(json_extract(x, '$.release_dates[*]'), []),
+                       lambda d: json_extract_string(d, '$.certification')),
+        lambda c: c is not null and c <> '')),
+      lambda cs: len(cs) > 0) as film_certs
+  from e
+)
+select content_type, content_id,
+  coalesce(case when content_type = 'tv' then json_extract_string(kr[1], '$.rating')
+                else film_certs[-1][1] end, '') as age_rating
+from f
+"""

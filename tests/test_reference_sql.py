@@ -53,6 +53,7 @@ CASES = [
     ("select_catalog_match", ref.CATALOG_MATCH_SQL),
     ("top_cast", ref.TOP_CAST_SQL),
     ("extract_catalog_details", ref.CATALOG_DETAILS_SQL),
+    ("select_certification", ref.CERTIFICATION_SQL),
 ]
 
 

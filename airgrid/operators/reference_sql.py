@@ -623,3 +623,34 @@ select content_type, content_id,
                 else film_certs[-1][1] end, '') as age_rating
 from f
 """
+
+# Catalogue genre IDs and English genre names with the subgenre labels they give.
+_GENRE_CODE_PAIRS = [
+    (28, "액션"), (12, "모험"), (16, "애니메이션"), (35, "코미디"), (80, "스릴러"), (99, "다큐멘터리"),
+    (18, "드라마"), (14, "판타지"), (27, "공포"), (9648, "미스터리"), (10749, "로맨스"), (878, "SF"),
+    (10770, "드라마"), (53, "스릴러"), (10752, "액션"), (37, "모험"),
+]
+_GENRE_NAME_PAIRS = [
+    ("Action", "액션"), ("Thriller", "스릴러"), ("Comedy", "코미디"), ("Drama", "드라마"), ("Romance", "로맨스"),
+    ("Fantasy", "판타지"), ("Science Fiction", "SF"), ("Mystery", "미스터리"), ("Animation", "애니메이션"),
+    ("Horror", "공포"), ("Documentary", "다큐멘터리"), ("Adventure", "모험"), ("Talk", "토크쇼"),
+    ("Reality", "버라이어티"), ("Sci-Fi & Fantasy", "판타지"),
+]
+_BY_ID = "case g " + " ".join(f"when {k} then '{v}'" for k, v in _GENRE_CODE_PAIRS) + " end"
+_BY_NAME = "case g " + " ".join(f"when '{k}' then '{v}'" for k, v in _GENRE_NAME_PAIRS) + " end"
+
+# Subgenre of each matched item from its genre IDs (distinct, first-seen order), else from names.
+GENRE_CODES_SQL = f"""
+with d as ({CATALOG_DETAILS_SQL}),
+m as (
+  select content_type, content_id,
+         list_filter(list_transform(genre_ids, lambda g: {_BY_ID}), lambda x: x is not null) as by_id,
+         list_filter(list_transform(genre_names, lambda g: {_BY_NAME}), lambda x: x is not null) as by_name
+  from d
+)
+select content_type, content_id,
+       array_to_string(case when len(by_id) > 0
+                            then list_filter(by_id, lambda x, i: list_position(by_id, x) = i)
+                            else by_name end, ', ') as subgenre
+from m
+"""

@@ -54,6 +54,7 @@ CASES = [
     ("top_cast", ref.TOP_CAST_SQL),
     ("extract_catalog_details", ref.CATALOG_DETAILS_SQL),
     ("select_certification", ref.CERTIFICATION_SQL),
+    ("map_genre_codes", ref.GENRE_CODES_SQL),
 ]
 
 

@@ -1,11 +1,12 @@
 """From landed schedule lines to clean, timed slots.
 
 Every window here is partitioned by the channel-day ``(channel,
-broadcast_date)``.  A channel-day is one day of one channel (tens of rows),
-so the partitions stay small however large the feed grows, and every step of
-the chain reuses the single hash exchange on the channel-day: the ingest,
-quarantine, runtime and merge windows and the run aggregates all run in one
-shuffle stage.
+broadcast_date)``.  Exact repeats of feed rows are collapsed first by an
+aggregate that combines map-side, so however many copies a row has, a
+channel-day then holds only the lines of its landings (tens of rows) and its
+partition stays small however large the feed grows.  Every later step reuses
+the one hash exchange on the channel-day: the ingest, quarantine, runtime
+and merge windows and the run aggregates all run in one shuffle stage.
 """
 
 from __future__ import annotations
@@ -43,27 +44,27 @@ def _page_order() -> Window:
 def ingest_slot_feed(feed: DataFrame) -> DataFrame:
     """Keep each channel-day's latest landing and collapse exact repeats.
 
-    The latest ``landed_at`` is a window max on the channel-day; the
-    following de-duplication is clustered on a superset of those keys, so it
-    needs no second exchange.
+    Repeats are collapsed first, by an aggregate that combines map-side, so
+    any number of copies of a row is one row before it is shuffled.  The
+    latest ``landed_at`` is then a window max on the channel-day, whose rows
+    are now bounded by the lines of its landings.
     """
+    distinct = feed.select(*FEED_COLUMNS).where(F.col("landed_at").isNotNull()).dropDuplicates(FEED_COLUMNS)
     latest = F.max("landed_at").over(Window.partitionBy(*DAY))
-    return (
-        feed.select(*FEED_COLUMNS)
-        .where(F.col("landed_at").isNotNull())
-        .withColumn("_latest", latest)
-        .where(F.col("landed_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates(FEED_COLUMNS)
-    )
+    return distinct.withColumn("_latest", latest).where(F.col("landed_at") == F.col("_latest")).drop("_latest")
 
 
 def ingest_report(feed: DataFrame) -> DataFrame:
-    """One row of counts: rows read, rows of earlier landings dropped, repeats collapsed, rows kept."""
+    """One row of counts: rows read, rows of earlier landings dropped, repeats collapsed, rows kept.
+
+    Copies are counted by a map-side combining aggregate before the
+    channel-day window, so a row repeated many times is never shuffled
+    once per copy.
+    """
+    per_row = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     latest = F.max("landed_at").over(Window.partitionBy(*DAY))
-    flagged = feed.withColumn("_latest_landing", F.col("landed_at") == latest)
-    per_row = flagged.groupBy(*FEED_COLUMNS, "_latest_landing").agg(F.count(F.lit(1)).alias("n"))
-    return per_row.agg(
+    flagged = per_row.withColumn("_latest_landing", F.col("landed_at") == latest)
+    return flagged.agg(
         F.sum("n").alias("rows_read"),
         F.coalesce(F.sum(F.when(~F.coalesce("_latest_landing", F.lit(False)), F.col("n"))), F.lit(0)).alias("earlier_landing_rows"),
         F.coalesce(F.sum(F.when(F.col("_latest_landing"), F.col("n") - 1)), F.lit(0)).alias("repeated_rows"),

@@ -146,3 +146,23 @@ def test_build_schedule_laws_on_odd(spark, data_root):
         return sorted((r.channel, str(r.broadcast_date), r.runtime) for r in rs)
 
     assert sorted(by_day(again.collect())) == sorted(by_day(rows))
+
+
+FEED = SLOT + ", landed_at timestamp"
+
+
+def test_ingest_collapses_a_hot_group_of_copies(spark):
+    # A third of the feed is one repeated row of one channel-day; the other rows are spread out.
+    t1, t2 = dt.datetime(2026, 1, 4, 20), dt.datetime(2026, 1, 5, 20)
+    hot = [("hot[1]", D, 0, "06:00:00", "뉴스", "보도", t2)] * 3000
+    spread = [(f"ch{i % 40}[{i % 40}]", D, i, "07:00:00", f"T{i}", "예능", t2) for i in range(6000)]
+    older = [("hot[1]", D, 1, "06:30:00", "old", "보도", t1)] * 5
+    feed = spark.createDataFrame(hot + spread + older, FEED).repartition(8)
+    kept = schedule.ingest_slot_feed(feed)
+    assert kept.count() == 1 + 6000
+    assert kept.where("channel = 'hot[1]'").count() == 1
+    # Copies are collapsed by a partial aggregate before the first shuffle.
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    first_shuffle = plan.rfind("Exchange hashpartitioning")
+    below = plan[first_shuffle:]
+    assert "HashAggregate" in below.split("RoundRobinPartitioning")[0]

@@ -76,7 +76,11 @@ def combined_schedule(src: Sources, run_date=None) -> tuple[DataFrame, DataFrame
 
 
 def enrich_misses(misses: DataFrame, src: Sources) -> DataFrame:
-    """The enrichment of ``misses``, materialised so later joins do not replan it."""
+    """The enrichment of ``misses``.
+
+    The misses and the two tables the enrichment reads twice are checkpointed;
+    the result itself is read by one join, whose output the caller cuts.
+    """
     misses = store.cut_lineage(misses)
     enriched = enrich.enrich_titles(
         misses,
@@ -88,7 +92,7 @@ def enrich_misses(misses: DataFrame, src: Sources) -> DataFrame:
         src.table("llm_replies"),
         cut=store.cut_lineage,
     )
-    return store.cut_lineage(enriched)
+    return enriched
 
 
 def enriched_airings(slots: DataFrame, cache_prev: DataFrame, src: Sources, enriched: DataFrame | None = None) -> DataFrame:

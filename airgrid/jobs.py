@@ -154,8 +154,11 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean timed slots of every accepted channel-day; writes slots and quarantined rows."""
     root = state_root(spark, data_dir, "schedule")
-    slots, rejected = schedule.build_schedule(_feed(spark, data_dir))
-    slots = slots.select(*schedule.SCHEDULE_COLUMNS)
+    # The flagged feed feeds the slot write, its range sampling and the quarantine write:
+    # materialise it once instead of shuffling the feed three times.
+    flagged = store.cut_lineage(schedule.flag_channel_days(_feed(spark, data_dir)))
+    slots = schedule.clean_slots(schedule.accepted_rows(flagged)).select(*schedule.SCHEDULE_COLUMNS)
+    rejected = schedule.rejected_rows(flagged)
     store.write_partitions(slots, f"{root}/slots", ["broadcast_date"], cluster_by=["broadcast_date", "channel"])
     store.write_partitions(rejected, f"{root}/quarantine", ["broadcast_date"])
     return spark.read.parquet(f"{root}/slots").select(*schedule.SCHEDULE_COLUMNS)

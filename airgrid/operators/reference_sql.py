@@ -654,3 +654,20 @@ select content_type, content_id,
                             else by_name end, ', ') as subgenre
 from m
 """
+
+# Requested channel-days of the newest landed date with no feed row and no usable page,
+# and how many fetches of them failed.
+MISSING_DAYS_SQL = """
+with rd as (
+  select max(broadcast_date) as d
+  from (select broadcast_date from slot_feed union all select broadcast_date from schedule_pages)
+),
+req as (select channel, rd.d as broadcast_date from channel_list cross join rd)
+select r.channel, r.broadcast_date,
+       (select count(*) from schedule_pages p
+        where p.channel = r.channel and p.broadcast_date = r.broadcast_date and p.html is null) as failed_fetches
+from req r
+where not exists (select 1 from slot_feed f where f.channel = r.channel and f.broadcast_date = r.broadcast_date)
+  and not exists (select 1 from schedule_pages p
+                  where p.channel = r.channel and p.broadcast_date = r.broadcast_date and p.html is not null)
+"""

@@ -55,6 +55,7 @@ CASES = [
     ("extract_catalog_details", ref.CATALOG_DETAILS_SQL),
     ("select_certification", ref.CERTIFICATION_SQL),
     ("map_genre_codes", ref.GENRE_CODES_SQL),
+    ("missing_schedule_days", ref.MISSING_DAYS_SQL),
 ]
 
 

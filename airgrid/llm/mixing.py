@@ -21,6 +21,7 @@ from airgrid.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5, 2, 1)
 SLICE_ROWS = 10_000
+FILLS = 3  # prefix sums over a slice; each later one passes over documents too long for what is left
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -59,9 +60,10 @@ def mix_to_targets(
     Returns doc_id, source, size, source_size, target, copies and taken
     (copies times size), and the columns named in ``carry``.  ``quality`` is a positive sampling weight; NULL or
     non-positive counts as 1.  A NULL source is a source of its own, a NULL
-    size is 0, and repeated rows are drawn separately.  The last gap of a budget
-    goes to the document of the reached slice that fits it best, so documents
-    stay whole.  The same rows and seed give the same mix.
+    size is 0, and repeated rows are drawn separately.  Documents stay whole: in
+    the slice that a budget reaches, those too long for what is left are
+    passed over, and the one that fits the last gap best closes it.  The same
+    rows and seed give the same mix.
     """
     weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
     uniform = (F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -88,18 +90,22 @@ def mix_to_targets(
     placed = drawn.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_s")))
 
     group = Window.partitionBy("source", "_slice")
-    upto = F.col("_before") + F.sum("size").over(group.orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
-    spent = F.greatest(F.col("_before"), F.max(F.when(F.col("_upto") <= F.col("_rest"), F.col("_upto"))).over(group))
-    reached = (F.col("_before") <= F.col("_rest")) & (F.max("_upto").over(group) > F.col("_rest"))
-    misfit = F.abs(F.col("size") - F.col("_gap"))
-    closest = F.row_number().over(group.orderBy(F.col("_upto") <= F.col("_rest"), misfit, "_key", "doc_id")) == 1
-    extra = (F.col("_upto") <= F.col("_rest")) | (F.col("_reached") & F.col("_closest") & (misfit < F.col("_gap")))
+    by_key = group.orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    filled = placed.withColumn("_left", F.col("_rest") - F.col("_before")).withColumn("_in", F.lit(False))
+    for _ in range(FILLS):
+        fits = ~F.col("_in") & (F.col("size") <= F.col("_left")) & (F.col("_rest") > 0)
+        filled = (
+            filled.withColumn("_upto", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(by_key))
+            .withColumn("_now", fits & (F.col("_upto") <= F.col("_left")))
+            .withColumn("_left", F.col("_left") - F.sum(F.when(F.col("_now"), F.col("size")).otherwise(0)).over(group))
+            .withColumn("_in", F.col("_in") | F.col("_now"))
+        )
+    misfit = F.abs(F.col("size") - F.col("_left"))
+    closest = F.row_number().over(group.orderBy("_in", misfit, "_key", "doc_id")) == 1
+    last = ~F.col("_in") & F.col("_closest") & (misfit < F.col("_left"))
     return (
-        placed.withColumn("_upto", upto)
-        .withColumn("_reached", reached)
-        .withColumn("_gap", F.col("_rest") - spent)
-        .withColumn("_closest", closest)
-        .withColumn("copies", (F.col("_epochs") + F.when((F.col("_rest") > 0) & extra, 1).otherwise(0)).cast("int"))
+        filled.withColumn("_closest", closest)
+        .withColumn("copies", (F.col("_epochs") + (F.col("_in") | last).cast("int")).cast("int"))
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *carry)
     )
 

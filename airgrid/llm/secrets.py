@@ -136,8 +136,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series, finds: pd.Series) -> pd.Series:
-        def one(text, spans):
-            parts, at = [], 0
+        def one(text: str | None, spans: list[dict]) -> str:
+            text, parts, at = text or "", [], 0
             for span in spans:
                 if span["start"] >= at:
                     parts += [text[at : span["start"]], mask]

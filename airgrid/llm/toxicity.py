@@ -29,6 +29,7 @@ CHAIN = 64  # words in one chain; longer texts are several chains
 BUCKETS = 1 << 18  # weights; spellings share one only by chance
 TELLING = 6.0  # a spelling is toxic when it is so many times as frequent in toxic texts
 CLOSE = 0.6  # ... and at least this near, in logarithms, to the most telling word of its text
+DOUBT = 0.1
 THRESHOLD = 0.3
 WORDS = re.compile(r"\w+")
 
@@ -112,8 +113,11 @@ class Tagger(dict):
 
 
 def evidence(tagged: list[np.ndarray]) -> np.ndarray:
-    """What the curve weighs per text: expected toxic words, their share, the surest word, and a constant."""
-    total = np.array([t.sum() for t in tagged])
+    """What the curve weighs per text: expected toxic words, their share, the surest word, and a constant.
+
+    Only what exceeds ``DOUBT`` counts, or many harmless words would add up in a long text.
+    """
+    total = np.array([np.maximum(t - DOUBT, 0).sum() for t in tagged])
     share = total / np.array([max(len(t), 20) for t in tagged])
     surest = np.array([t.max() if len(t) else 0.0 for t in tagged])
     return np.c_[np.log1p(total), np.log1p(100 * share), surest, np.ones(len(tagged))]

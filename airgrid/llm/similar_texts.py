@@ -15,7 +15,7 @@ Shingles are 64-bit hashes: unequal shingles count as equal with a chance of 2**
 
 from __future__ import annotations
 
-import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +32,7 @@ SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 20  # shingles are counted by so many hash values; the order needs no exact counts
 COUNTER_PARTS = 16
+SLOTS = 1 << 22
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -67,19 +68,27 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def packed(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.int64)
+
+
 def _summed(partials: DataFrame) -> np.ndarray:
     """Add up counter parts (part, task, counts) in two steps, so that no group grows with the number of tasks squared."""
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
-        return pd.DataFrame({"part": [rows["part"][0]], "task": [rows["task"][0] // 256], "counts": [total.tobytes()]})
+        total = sum(unpacked(c) for c in rows["counts"])
+        return pd.DataFrame({"part": [rows["part"][0]], "task": [rows["task"][0] // 256], "counts": [packed(total)]})
 
     schema = "part int, task int, counts binary"
     some = partials.groupBy("part", F.floor(F.col("task") / 256)).applyInPandas(add, schema)
     rows = some.groupBy("part").applyInPandas(add, schema).collect()  # COUNTERS numbers in all
     counts = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.int64)
     for row in rows:
-        counts[row["part"]] = np.frombuffer(row["counts"], np.int64)
+        counts[row["part"]] = unpacked(row["counts"])
     return counts.ravel()
 
 
@@ -101,7 +110,7 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
         yield pd.DataFrame({
             "doc_id": pd.array([None] * COUNTER_PARTS, "Int64"), "set_id": 0, "n_shingles": 0,
             "part": pd.array(range(COUNTER_PARTS), "Int32"), "task": TaskContext.get().partitionId(),
-            "counts": [c.tobytes() for c in np.split(counts, COUNTER_PARTS)],
+            "counts": [packed(c) for c in np.split(counts, COUNTER_PARTS)],
         })
 
     schema = "doc_id long, set_id long, n_shingles long, part int, task int, counts binary"
@@ -154,8 +163,10 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= needed
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets (set_id, shingles) really are similar."""
+def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that really are similar."""
+    pairs = cut_lineage(pairs)
+    sets = sets_of(docs, described, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct())
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -167,17 +178,26 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def sets_of(docs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the ``wanted`` sets (set_id), each read from one document that has it."""
-    holders = described.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("_id"))
+    """The shingles of the ``wanted`` sets (set_id), each read from a document that has it.
+
+    Texts aren't shuffled for this.  A bit per hashed doc_id tells the scan
+    which texts may be wanted; a few others that share a bit do no harm.
+    """
+    holder = F.min(F.coalesce("doc_id", F.lit(-1)))
+    slot = F.pmod(F.xxhash64("_id"), F.lit(SLOTS)).cast("int").alias("slot")
+    holders = described.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(holder.alias("_id"))
+    marked = np.zeros(SLOTS, bool)
+    marked[holders.select(slot).distinct().toPandas()["slot"].to_numpy(int)] = True  # SLOTS numbers at most
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marked = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            sets = shingle_sets(batch["text"].tolist())
-            named = [s.view(np.int64) for s, name in zip(sets, batch["set_id"], strict=True) if set_id(s) == name]
-            yield pd.DataFrame({"set_id": [set_id(s) for s in named], "shingles": named})
+            found = [s for s in shingle_sets(batch["text"][marked[batch["slot"].to_numpy(int)]].tolist()) if len(s)]
+            yield pd.DataFrame({"set_id": [set_id(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), "text").join(holders, "_id")
-    return texts.select("set_id", "text").mapInPandas(scan, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), "text").select(slot, "text")
+    return texts.mapInPandas(scan, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
 def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -196,13 +216,12 @@ def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("set_id").alias("_least"), F.max("set_id").alias("_most"), F.min(F.struct("place", "set_id", "n")).alias("leader")
     )
     shared = cut_lineage(met.join(leaders.where("_least < _most").drop("_least", "_most"), "shingle"))
-    sets = cut_lineage(sets_of(docs, described, shared.select("set_id").distinct()))
 
     def pairs(a: Column, b: Column, possible: DataFrame) -> DataFrame:
         return possible.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()
 
     led = shared.where(may_link(F.col("n"), F.col("place"), F.col("leader.n"), F.col("leader.place"), percent))
-    links = cut_lineage(verified(pairs(F.col("set_id"), F.col("leader.set_id"), led), sets, percent))
+    links = cut_lineage(verified(pairs(F.col("set_id"), F.col("leader.set_id"), led), docs, described, percent))
     groups = connected_components(links)
 
     def grouped(rows: DataFrame, by: str, name: str) -> DataFrame:
@@ -218,7 +237,7 @@ def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     open_pairs = outsiders.join(members, "shingle").where(
         (F.col("group") != F.col("o_group")) & may_link(F.col("n"), F.col("place"), F.col("o_n"), F.col("o_place"), percent)
     )
-    more = verified(pairs(F.col("set_id"), F.col("o_set_id"), open_pairs), sets, percent)
+    more = verified(pairs(F.col("set_id"), F.col("o_set_id"), open_pairs), docs, described, percent)
     groups = connected_components(links.union(more))
 
     named = cut_lineage(grouped(described, "set_id", "group"))

@@ -33,6 +33,7 @@ PERCENT = 75
 COUNTERS = 1 << 20  # shingles are counted by so many hash values; the order needs no exact counts
 COUNTER_PARTS = 16
 SLOTS = 1 << 22
+CHARS_AT_ONCE = 1 << 21  # text that a task splits into words at a time
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -41,6 +42,12 @@ def shingle_sets(texts: list[str | None], width: int = SHINGLE) -> list[np.ndarr
 
     A shorter text is one shingle; one without words has none.
     """
+    sizes = np.cumsum([len(t or "") for t in texts]) // CHARS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(texts)]
+    return [s for a, b in zip(cuts, cuts[1:]) for s in _shingle_sets(texts[a:b], width)]
+
+
+def _shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     found = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
     words = np.array([w for f in found for w in f], dtype=object)
     hashes = pd.util.hash_array(words) if len(words) else np.zeros(0, np.uint64)

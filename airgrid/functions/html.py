@@ -15,6 +15,7 @@ VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
     "source", "track", "wbr",
 }
+SELF_CLOSING = {"p", "li", "td", "tr"}  # ends where the next of its kind begins
 HIDDEN = {"script", "style"}
 
 
@@ -40,10 +41,11 @@ class Element:
 
     def iter(self):
         """All descendant elements in document order."""
-        for c in self.children:
-            if isinstance(c, Element):
-                yield c
-                yield from c.iter()
+        stack = list(reversed(self.elements()))
+        while stack:
+            el = stack.pop()
+            yield el
+            stack.extend(reversed(el.elements()))
 
     def text(self) -> str:
         parts: list[str] = []
@@ -70,6 +72,8 @@ class _TreeBuilder(HTMLParser):
         self.stack = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if tag in SELF_CLOSING and self.stack[-1].tag == tag:
+            self.stack.pop()
         el = Element(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(el)
         if tag not in VOID:
@@ -112,16 +116,19 @@ def matches_path(el: Element, path) -> bool:
     ``"child"`` for a direct child, ``"descendant"`` for any depth.  The
     first step's link is ignored.
     """
-    pred, _ = path[-1]
-    if not pred(el):
+    if not path[-1][0](el):
         return False
     if len(path) == 1:
         return True
-    link = path[-1][1]
-    rest = path[:-1]
-    if link == "child":
-        return el.parent is not None and matches_path(el.parent, rest)
-    return any(matches_path(a, rest) for a in el.ancestors())
+    # One pass down from the root: which steps the element above ended, and which any element above did.
+    above, any_above = [False] * len(path), [False] * len(path)
+    for node in [*reversed(list(el.ancestors())), el]:
+        here = [
+            (i == 0 or (above[i - 1] if link == "child" else any_above[i - 1])) and pred(node)
+            for i, (pred, link) in enumerate(path)
+        ]
+        above, any_above = here, [a or b for a, b in zip(any_above, here, strict=True)]
+    return above[-1]
 
 
 def tag(name: str, *classes: str, **attrs: str):

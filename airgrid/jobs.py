@@ -33,7 +33,7 @@ def _src(spark: SparkSession, data_dir: str) -> daily.Sources:
 
 def state_root(spark: SparkSession, data_dir: str, job: str) -> str:
     """A state folder of this job for this data folder."""
-    tag = re.sub(r"[^A-Za-z0-9._-]+", "_", data_dir.strip("/")) or "data"
+    tag = re.sub(r"[^A-Za-z0-9.-]", lambda m: f"_{ord(m[0]):x}_", data_dir.rstrip("/"))  # no two folders share a tag
     return f"{store.output_root(spark)}/{tag}/{job}"
 
 
@@ -233,7 +233,7 @@ def apply_genre_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _day_airings(spark, data_dir, run_date):
     src = _src(spark, data_dir)
-    slots, _ = daily.combined_schedule(src, run_date)
+    slots, _ = schedule.build_schedule(daily.feed_slots(src, run_date))
     return daily.enriched_airings(slots, src.table("title_cache"), src)
 
 
@@ -528,8 +528,9 @@ def coalesce_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    inc = completion.select_incomplete(_stages(spark, data_dir)["repaired"])
-    return inc.select("title", "genre", "selected")
+    """Titles whose lookups are all answered, by listed genre, and whether a field is still missing."""
+    settled = _stages(spark, data_dir)["incomplete"].where("settled")
+    return settled.select("title", F.col("listed_genre").alias("genre"), "selected")
 
 
 def build_fill_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,8 +542,9 @@ def build_fill_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_fill_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
-    filled = st["after_fill"].where("selected")
-    return filled.select("title", *SIX_FIELDS)
+    # A title listed under several genres gives one row, that of the first genre.
+    first = F.min_by(F.struct(*SIX_FIELDS), F.coalesce("listed_genre", F.lit(""))).alias("first")
+    return st["after_fill"].where("selected").groupBy("title").agg(first).select("title", "first.*")
 
 
 def pending_fill_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions import text
-from airgrid.operators.rules import bounded_broadcast
 from airgrid.sources.tables import CACHE_COLUMNS, SIX_FIELDS
 
 SPORTS = "스포츠"
@@ -71,7 +70,7 @@ def exact_override_rules(overrides: DataFrame) -> DataFrame:
 
 def apply_exact_overrides(misses: DataFrame, overrides: DataFrame) -> DataFrame:
     """Curated titles (matched on the twice-cleaned title) get the rule's six fields."""
-    rules = bounded_broadcast(exact_override_rules(overrides))
+    rules = exact_override_rules(overrides)
     keyed = misses.withColumn("_key", text.clean_title(F.col("title")))
     joined = keyed.join(rules, keyed["_key"] == rules["keyword"], "left")
     hit = F.col("r").isNotNull()
@@ -97,15 +96,7 @@ def apply_genre_defaults(pairs: DataFrame) -> DataFrame:
 
 
 def keyword_override_rules(overrides: DataFrame) -> DataFrame:
-    """Keyword rules as one row holding an array sorted by priority, keywords lower-cased.
-
-    The row is broadcast to every fact row, so the rule count is checked
-    against the broadcast bound first.
-    """
-    from airgrid.operators.rules import MAX_BROADCAST_RULES
-
-    if overrides.limit(MAX_BROADCAST_RULES + 1).count() > MAX_BROADCAST_RULES:
-        raise ValueError(f"title override table has more than {MAX_BROADCAST_RULES} rows")
+    """Keyword rules as one row holding an array sorted by priority, keywords lower-cased."""
     rules = overrides.where(F.col("match_kind") == "keyword").select(
         "priority",
         F.filter(

@@ -101,7 +101,7 @@ def build_fill_prompts(incomplete: DataFrame, allowed_map: Column) -> DataFrame:
         F.col("title").alias("subject"),
         F.lit("fill").alias("kind"),
         fill_prompt(F.col("title"), fields, allowed).alias("prompt"),
-    ).dropDuplicates(["subject"])
+    ).groupBy("subject", "kind").agg(F.min("prompt").alias("prompt"))
 
 
 def reply_lines(reply: Column) -> Column:

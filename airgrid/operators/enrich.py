@@ -150,7 +150,10 @@ def enrichment_stages(
     df = labels.drop_context(df)
     repaired = df
 
-    df = cut(completion.select_incomplete(df))
+    # A prompt waits until every lookup of its title is answered, or it would ask for what is still to come.
+    waiting = F.col("pending") | ~F.col("info_landed") | F.col("translation_pending") | F.col("cast_search_pending")
+    df = completion.select_incomplete(df).withColumn("settled", ~waiting)
+    df = cut(df.withColumn("selected", F.col("selected") & F.col("settled")))
     incomplete = df
     filled = completion.apply_fill_replies(df.where("selected"), llm_replies)
     filled = labels.with_label_context(filled, label_rules)
@@ -176,9 +179,9 @@ def enrichment_stages(
     )
     looked_up = df.withColumn("pending", pending)
 
-    final = looked_up.select(
-        "title", "listed_genre", *SIX_FIELDS, "pending", F.lit("lookup").alias("source")
-    )
+    known = [F.when(~F.col("pending"), F.col(f)).alias(f) for f in SIX_FIELDS if f != "genre"]
+    genre = F.when(F.col("pending"), F.col("listed_genre")).otherwise(F.col("genre")).alias("genre")
+    final = looked_up.select("title", "listed_genre", genre, *known, "pending", F.lit("lookup").alias("source"))
     fixed = [
         overridden.select("title", "listed_genre", *SIX_FIELDS, F.lit(False).alias("pending"), F.lit("override").alias("source")),
         sports.select("title", "listed_genre", *SIX_FIELDS, F.lit(False).alias("pending"), F.lit("sports").alias("source")),

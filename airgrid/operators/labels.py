@@ -12,16 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions import labels as L
-from airgrid.operators.rules import MAX_BROADCAST_RULES, allowed_labels, attach_one_row, keyword_rules
+from airgrid.operators.rules import allowed_labels, attach_one_row, keyword_rules
 
 CONTEXT_COLUMNS = ["_allowed_map", "_rules_map"]
 
 
 def label_context(label_rules: DataFrame) -> DataFrame:
-    """One row: ``_allowed_map`` and ``_rules_map`` keyed by genre (size-checked)."""
-    n = label_rules.limit(MAX_BROADCAST_RULES + 1).count()
-    if n > MAX_BROADCAST_RULES:
-        raise ValueError(f"label rule table has more than {MAX_BROADCAST_RULES} rows")
+    """One row: ``_allowed_map`` and ``_rules_map`` keyed by genre."""
     allowed = allowed_labels(label_rules).agg(
         F.map_from_entries(F.collect_list(F.struct("genre", "labels"))).alias("_allowed_map")
     )

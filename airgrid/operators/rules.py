@@ -1,25 +1,10 @@
-"""Small rule tables: size checks and attaching them to fact rows.
-
-Rule tables (label rules, title overrides, code maps) are configuration of
-bounded size.  They are broadcast only after their row count is checked
-against a bound; a table over the bound is joined with a normal shuffle join
-instead, so nothing unbounded is ever broadcast.
-"""
+"""Small rule tables: folding them into one row and attaching that row to fact rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_RULES = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table (such as a rule array) to every row.
@@ -54,9 +39,3 @@ def keyword_rules(label_rules: DataFrame, normalize) -> DataFrame:
     return rules.groupBy("genre").agg(
         F.array_sort(F.collect_list(F.struct("priority", "label", "kw"))).alias("rules")
     )
-
-
-def first_by_priority(df: DataFrame, keys: list[str], order: str = "priority") -> DataFrame:
-    """Keep the row with the smallest ``order`` per key."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -22,7 +22,7 @@ from airgrid.operators.rules import attach_one_row
 from airgrid.plans import store
 from airgrid.sources import listings as listing_src
 from airgrid.sources import pages as page_src
-from airgrid.sources.tables import SIX_FIELDS, read_table
+from airgrid.sources.tables import SIX_FIELDS, read_optional, read_table
 
 DAILY_COLUMNS = [
     "program_id", "broadcast_date", "channel", "airtime", "title", "episode", "genre", "subgenre",
@@ -42,6 +42,9 @@ class Sources:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
+        """The named table; a title cache that doesn't exist yet is empty."""
+        if name == "title_cache":
+            return read_optional(self.spark, f"{self.data_dir.rstrip('/')}/{name}.parquet", name)
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
@@ -182,6 +185,7 @@ def export_csv(df: DataFrame, path: str, partition_cols: list[str]) -> None:
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("emptyValue", "")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .partitionBy(*partition_cols)

@@ -133,6 +133,10 @@ def derive_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.derive_runtime(map_genre(spark, data_dir)).select(*schedule.SLOT_COLUMNS, "runtime")
 
 
+def slot_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.slot_overlap_report(derive_runtime(spark, data_dir))
+
+
 def merge_adjacent_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.merge_adjacent_slots(derive_runtime(spark, data_dir)).select(*schedule.SLOT_COLUMNS, "runtime")
 

@@ -150,6 +150,21 @@ def derive_runtime(rows: DataFrame) -> DataFrame:
     return rows.withColumn("runtime", runtime)
 
 
+def slot_overlap_report(rows: DataFrame) -> DataFrame:
+    """Per channel-day of ``derive_runtime`` rows: slots without running time, over a day long, and passes of midnight.
+
+    More than one midnight means that the lines are out of time order.
+    """
+    sec = airtime_seconds(F.col("airtime"))
+    marked = rows.withColumn("_wraps", F.lead(sec).over(_page_order()) < sec)
+    return marked.groupBy("channel", "broadcast_date").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count_if(F.col("runtime") == 0).alias("zero_runtime"),
+        F.count_if(F.col("runtime") > 1440).alias("over_day"),
+        F.count_if("_wraps").alias("midnights"),
+    )
+
+
 def merge_adjacent_slots(rows: DataFrame) -> DataFrame:
     """Greedily pair neighbouring slots with equal airtime text.
 

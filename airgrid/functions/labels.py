@@ -8,6 +8,8 @@ a native higher-order array expression, evaluated in the JVM per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,6 +78,12 @@ def fallback_label(txt: Column, genre: Column) -> Column:
     return out
 
 
+def each_label(subgenre: Column, check: Callable[[Column], Column]) -> Column:
+    """``check`` applied to every label by itself; those that it blanks are left out."""
+    kept = F.filter(F.transform(split_labels(subgenre), check), lambda x: x != "")
+    return F.when(subgenre.isNotNull(), F.array_join(kept, ", "))
+
+
 def drop_forbidden(genre: Column, subgenre: Column, variety_allowed: Column) -> Column:
     """Films lose a subgenre that is wholly a variety label or the crime-thriller label."""
     variety_allowed = F.coalesce(variety_allowed, _empty())

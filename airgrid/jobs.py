@@ -93,8 +93,7 @@ def ingest_slot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _feed(spark, data_dir)
     store.write_partitions(kept, f"{root}/slots", ["broadcast_date"], cluster_by=["broadcast_date", "channel"])
     store.write_partitions(schedule.ingest_report(_src(spark, data_dir).table("slot_feed")), f"{root}/report", [])
-    out = spark.read.parquet(f"{root}/slots")
-    return out.select(*schedule.FEED_COLUMNS)
+    return store.read_partitioned(spark, f"{root}/slots", kept.schema).select(*schedule.FEED_COLUMNS)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,14 +157,13 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean timed slots of every accepted channel-day; writes slots and quarantined rows."""
     root = state_root(spark, data_dir, "schedule")
-    # The flagged feed feeds the slot write, its range sampling and the quarantine write:
-    # materialise it once instead of shuffling the feed three times.
+    # Both writes read the flagged feed: materialise it once instead of shuffling the feed twice.
     flagged = store.cut_lineage(schedule.flag_channel_days(_feed(spark, data_dir)))
     slots = schedule.clean_slots(schedule.accepted_rows(flagged)).select(*schedule.SCHEDULE_COLUMNS)
     rejected = schedule.rejected_rows(flagged)
     store.write_partitions(slots, f"{root}/slots", ["broadcast_date"], cluster_by=["broadcast_date", "channel"])
     store.write_partitions(rejected, f"{root}/quarantine", ["broadcast_date"])
-    return spark.read.parquet(f"{root}/slots").select(*schedule.SCHEDULE_COLUMNS)
+    return store.read_partitioned(spark, f"{root}/slots", slots.schema).select(*schedule.SCHEDULE_COLUMNS)
 
 
 def build_schedule_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +284,7 @@ def listing_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_program_id(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     rd = _run_date(spark, data_dir, run_date)
-    return listing_src.last_program_id(_src(spark, data_dir).listing_records, rd)
+    return listing_src.last_program_id(_src(spark, data_dir).listing_records_before(rd), rd)
 
 
 def program_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,24 +299,24 @@ def assign_program_ids(spark: SparkSession, data_dir: str, run_date=None) -> Dat
 
 
 def write_daily_listing(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """The run date's numbered listing, written to its partition and read back."""
+    """The run date's numbered listing, written to its partition and as CSV."""
     rd = _run_date(spark, data_dir, run_date)
     root = state_root(spark, data_dir, "daily_listing")
     src = _src(spark, data_dir)
     airings = store.cut_lineage(_day_airings(spark, data_dir, rd))
-    listing = daily.daily_listing(airings, daily.last_issued_id(src, root, rd))
-    if airings.limit(1).count() > 0:
-        store.write_partitions(listing, f"{root}/listings", ["broadcast_date"])
-        daily.export_csv(listing.drop("seq"), f"{root}/export", ["broadcast_date"])
+    listing = store.cut_lineage(daily.daily_listing(airings, daily.last_issued_id(src, root, rd)))
+    store.write_partitions(listing, f"{root}/listings", ["broadcast_date"], F.col("broadcast_date") == F.lit(rd).cast("date"))
+    daily.export_csv(listing.drop("seq"), f"{root}/export", ["broadcast_date"])
     return listing.select(*daily.DAILY_COLUMNS)
 
 
 def write_channel_listings(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """The run date's listing of each channel, written to partitions of their own."""
     rd = _run_date(spark, data_dir, run_date)
     root = state_root(spark, data_dir, "channel_listings")
-    airings = store.cut_lineage(_day_airings(spark, data_dir, rd))
-    out = daily.channel_listing(airings)
-    store.write_partitions(out, f"{root}/listings", ["broadcast_date", "channel_name"])
+    out = store.cut_lineage(daily.channel_listing(_day_airings(spark, data_dir, rd)))
+    own = F.col("broadcast_date") == F.lit(rd).cast("date")
+    store.write_partitions(out, f"{root}/listings", ["broadcast_date", "channel_name"], own)
     return out
 
 

@@ -75,20 +75,13 @@ def fill_prompt(title: Column, fields: dict[str, Column], allowed: Column) -> Co
         is_blank(fields["genre"]),
         F.lit("장르가 비어 있으므로 " + ", ".join(FILL_GENRES) + " 중 하나로 정해 주세요.\n"),
     ).otherwise(F.lit(""))
+    known = [F.concat(F.lit(f"{label} "), _shown(fields[field]), F.lit("\n")) for field, label in FIELD_LABELS]
     return F.concat(
-        F.lit("방송 프로그램 정보를 채워 주세요. 값이 '" + PLACEHOLDER + "'인 항목을 알맞게 채우고, 나머지는 그대로 두세요.\n"),
-        F.lit("프로그램 제목: "), title, F.lit("\n"),
-        F.lit("현재 장르: "), _shown(fields["genre"]), F.lit("\n"),
-        F.lit("현재 설명: "), _shown(fields["description"]), F.lit("\n"),
-        F.lit("현재 서브장르: "), _shown(fields["subgenre"]), F.lit("\n"),
-        F.lit("현재 썸네일: "), _shown(fields["thumbnail"]), F.lit("\n"),
-        F.lit("현재 연령등급: "), _shown(fields["age_rating"]), F.lit("\n"),
-        F.lit("현재 출연진: "), _shown(fields["cast"]), F.lit("\n"),
-        F.lit("서브장르는 다음 목록에서만 고르세요: "), allowed_text, F.lit("\n"),
+        F.lit("제목: "), title, F.lit("\n"), *known,
+        F.lit(f"\n위 편성 정보에서 '{PLACEHOLDER}'로 표시된 값을 찾아 같은 여섯 줄로 돌려주세요.\n"),
         genre_rule,
-        F.lit("연령등급은 " + ", ".join(FILL_RATINGS) + " 중 하나로 답하세요.\n"),
-        F.lit("답은 아래 여섯 줄 형식으로만 써 주세요.\n"),
-        F.lit("\n".join(label + " ..." for _, label in FIELD_LABELS)),
+        F.lit("고를 수 있는 서브장르: "), allowed_text, F.lit("\n"),
+        F.lit("고를 수 있는 연령등급: " + ", ".join(FILL_RATINGS)),
     )
 
 
@@ -137,9 +130,10 @@ def _label_value(label: str):
     return lambda x: strip_ws(F.replace(x, F.lit(label), F.lit("")))
 
 
-def apply_fill_replies(rows: DataFrame, replies: DataFrame) -> DataFrame:
+def apply_fill_replies(rows: DataFrame, replies: DataFrame, only_missing: bool = False) -> DataFrame:
     """Overwrite the six fields from each title's latest fill reply; blanks become the sentinel.
 
+    With ``only_missing`` a field that already has a value keeps it.
     Adds ``answered`` (a reply row has landed, even a failed one).
     """
     latest = latest_replies(replies, "fill").withColumn("_answered", F.lit(True))
@@ -148,7 +142,8 @@ def apply_fill_replies(rows: DataFrame, replies: DataFrame) -> DataFrame:
     j = j.withColumn("_p", parsed)
     for f in SIX_FIELDS:
         start = F.when(is_blank(F.col(f)), F.lit(SENTINEL)).otherwise(F.col(f))
-        j = j.withColumn(f, F.coalesce(F.col(f"_p.{f}"), start))
+        filled = F.coalesce(F.col(f"_p.{f}"), start)
+        j = j.withColumn(f, F.when(~is_blank(F.col(f)), F.col(f)).otherwise(filled) if only_missing else filled)
     return j.withColumn("answered", F.coalesce("_answered", F.lit(False))).drop("_p", "reply", "_answered")
 
 
@@ -174,12 +169,8 @@ def cast_names(cast: Column) -> Column:
 
 
 def translation_prompt(names: Column) -> Column:
-    bullets = F.array_join(F.transform(names, lambda n: F.concat(F.lit("- "), n)), "\n")
-    return F.concat(
-        F.lit("아래 외국어 이름을 한국어 표기로 옮겨 주세요. 순서를 지키고, 옮길 수 없는 이름은 원래대로 두세요.\n"),
-        F.lit("결과는 쉼표로 구분한 한 줄로만 답해 주세요.\n\n"),
-        bullets,
-    )
+    """The translation request text for the names of one cast."""
+    return F.concat(F.lit("출연진의 한글 이름을 쉼표로 이어 한 줄로 적어 주세요: "), F.array_join(names, ", "))
 
 
 def build_translation_prompts(rows: DataFrame) -> DataFrame:

@@ -69,15 +69,25 @@ def fallback_label(rows: DataFrame, hint: Column | None = None) -> DataFrame:
     return rows.withColumn("label", L.fallback_label(txt, F.col("genre")))
 
 
-def drop_forbidden_labels(rows: DataFrame, label_rules: DataFrame) -> DataFrame:
+def drop_forbidden_labels(rows: DataFrame, label_rules: DataFrame, per_label: bool = False) -> DataFrame:
+    """Check the whole subgenre text, or each of its labels when ``per_label``."""
     df = with_label_context(rows, label_rules)
-    sub = L.drop_forbidden(F.col("genre"), F.col("subgenre"), allowed_for(F.lit(L.VARIETY)))
+
+    def check(subgenre: Column) -> Column:
+        return L.drop_forbidden(F.col("genre"), subgenre, allowed_for(F.lit(L.VARIETY)))
+
+    sub = L.each_label(F.col("subgenre"), check) if per_label else check(F.col("subgenre"))
     return drop_context(df.withColumn("subgenre", sub))
 
 
-def drop_conflicting_labels(rows: DataFrame, label_rules: DataFrame) -> DataFrame:
+def drop_conflicting_labels(rows: DataFrame, label_rules: DataFrame, per_label: bool = False) -> DataFrame:
+    """Check the whole subgenre text, or each of its labels when ``per_label``."""
     df = with_label_context(rows, label_rules)
-    sub = L.drop_conflicting(F.col("genre"), F.col("subgenre"), allowed_for(F.lit(L.DRAMA)))
+
+    def check(subgenre: Column) -> Column:
+        return L.drop_conflicting(F.col("genre"), subgenre, allowed_for(F.lit(L.DRAMA)))
+
+    sub = L.each_label(F.col("subgenre"), check) if per_label else check(F.col("subgenre"))
     return drop_context(df.withColumn("subgenre", sub))
 
 

@@ -51,6 +51,12 @@ class Sources:
     def listing_records(self) -> DataFrame:
         return listing_src.read_listings(self.table("listing_files"), with_written_at=True)
 
+    def listing_records_before(self, run_date) -> DataFrame:
+        """Records of the daily files dated before ``run_date``; other files aren't parsed."""
+        files = self.table("listing_files")
+        earlier = listing_src.file_date(F.col("file_name")) < F.lit(run_date).cast("date")
+        return listing_src.read_listings(files.where(earlier), with_written_at=True)
+
 
 # --------------------------------------------------------------- schedule
 
@@ -146,7 +152,7 @@ def tidy_text_fields(df: DataFrame) -> DataFrame:
 
 def last_issued_id(src: Sources, root: str | None, run_date) -> DataFrame:
     """One row ``last_id``: the greatest ID before ``run_date`` in stored files and written listings."""
-    from_files = listing_src.last_program_id(src.listing_records, run_date)
+    from_files = listing_src.last_program_id(src.listing_records_before(run_date), run_date)
     if root is None:
         return from_files
     written = store.listings_before(src.spark, root, run_date)
@@ -211,23 +217,22 @@ def _load_day(spark, src: Sources, run_date, root: str, slots, rejected, enriche
 
     n_slots = airings.count()
     quarantined = schedule.quarantine_channel_days(rejected.drop("reason"))
+    listing = store.cut_lineage(daily_listing(airings, last_issued_id(src, root, run_date)))
+    own = F.col("broadcast_date") == day
+    store.write_partitions(listing, f"{root}/listings", ["broadcast_date"], own)
+    store.write_partitions(channel_listing(airings), f"{root}/channel_listings", ["broadcast_date", "channel_name"], own)
+    store.write_partitions(quarantined, f"{root}/quarantine", ["broadcast_date"], own)
+    if csv:
+        export_csv(listing.drop("seq"), f"{root}/export/daily", ["broadcast_date"])
     if n_slots > 0:
-        listing = store.cut_lineage(daily_listing(airings, last_issued_id(src, root, run_date)))
-        store.write_partitions(listing, f"{root}/listings", ["broadcast_date"])
-        store.write_partitions(channel_listing(airings), f"{root}/channel_listings", ["broadcast_date", "channel_name"])
-        if csv:
-            export_csv(listing.drop("seq"), f"{root}/export/daily", ["broadcast_date"])
         cacheable = airings.where(~F.col("pending"))
         new_cache = store.cut_lineage(cache.upsert_cache(cache_prev, cacheable, run_date, src.table("title_overrides")))
         store.write_cache_snapshot(new_cache, root, run_date)
-        store.write_partitions(quarantined, f"{root}/quarantine", ["broadcast_date"])
-        ids_of_day = listing.agg(F.min("program_id").alias("first_id"), F.max("program_id").alias("last_id"))
-        after = new_cache.agg(F.count(F.lit(1)).alias("cache_after"))
     else:
-        ids_of_day = spark.range(1).select(
-            F.lit(None).cast("bigint").alias("first_id"), F.lit(None).cast("bigint").alias("last_id")
-        )
-        after = cache_prev.agg(F.count(F.lit(1)).alias("cache_after"))
+        new_cache = cache_prev
+        store.publish(spark, root, [run_date], None)
+    ids_of_day = listing.agg(F.min("program_id").alias("first_id"), F.max("program_id").alias("last_id"))
+    after = new_cache.agg(F.count(F.lit(1)).alias("cache_after"))
     stats = airings.agg(F.count(F.lit(1)).alias("slots"), F.count(F.when(F.col("hit"), 1)).alias("hits"))
     rej = quarantined.agg(F.count(F.when(F.col("rejected"), 1)).alias("rejected_days"))
     before = cache_prev.agg(F.count(F.lit(1)).alias("cache_before"))

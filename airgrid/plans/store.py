@@ -4,21 +4,24 @@ All state lives in partitioned Parquet tables under one root folder:
 
 * ``listings/broadcast_date=D``: the numbered daily listing;
 * ``channel_listings/broadcast_date=D/channel_name=C``: per-channel files;
-* ``cache/snapshot_date=D``: the title cache as written by the run for D;
+* ``cache/snapshot_date=D/version=V``: the title cache as written by a run for D;
+* ``cache_versions``: which version of each snapshot is current;
 * ``quarantine/broadcast_date=D``: rejected channel-days with their reason.
 
-Writes use dynamic partition overwrite, so a run replaces exactly its own
-partitions and a rerun after a stop or a finish leaves the same rows.  Spark
-commits a partition only when the job succeeds, so a stopped write never
-becomes visible: the cache read by the next run stays the last committed
-snapshot dated before it.  Readers pick snapshots and IDs dated strictly
-before the run date, so a run never reads what it is writing.
+A run replaces exactly the partitions of its own dates, also those that no
+longer have rows, so a rerun after a stop or a finish leaves the same rows.
+A cache snapshot counts only once its version is published.  Readers pick
+snapshots and IDs dated strictly before the run date, so a run never reads
+what it is writing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from airgrid.sources.tables import CACHE_COLUMNS, SCHEMAS
 
@@ -28,8 +31,8 @@ OUTPUT_CONF = "spark.airgrid.output.dir"
 def output_root(spark: SparkSession) -> str:
     """The state folder: ``spark.airgrid.output.dir``, else a folder in the session's checkpoint dir.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage; the
-    warehouse folder is the last fallback.
+    A local session without either uses its warehouse folder.  A cluster needs
+    a folder that all its machines share, so there one of them must be set.
     """
     conf = spark.conf
     root = conf.get(OUTPUT_CONF, None)
@@ -38,6 +41,8 @@ def output_root(spark: SparkSession) -> str:
     ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if ckpt:
         return ckpt.rstrip("/") + "/airgrid-state"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Set {OUTPUT_CONF} or spark.checkpoint.dir to a folder that all machines share")
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/airgrid-state"
 
 
@@ -45,8 +50,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at the session's checkpoint folder when it has none yet.
 
     ``spark.checkpoint.dir`` is used when set.  Otherwise checkpoints go to a
-    folder under the state root (``spark.airgrid.output.dir`` or the
-    warehouse), which is shared storage on a cluster.
+    folder under the state root.
     """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
@@ -61,23 +65,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", cluster_by: list[str] | None = None
+    df: DataFrame, path: str, partition_cols: list[str], owned: Column | None = None, cluster_by: list[str] | None = None
 ) -> None:
-    """Overwrite only the partitions present in ``df``.
+    """Make ``df`` the whole content of the partitions that meet ``owned``, or of the whole table without it.
+
+    Spark's dynamic overwrite leaves partitions alone for which ``df`` has no
+    row.  An earlier partition that is now empty is therefore replaced by one
+    row marked ``void``, which ``read_partitioned`` leaves out.
 
-    With ``cluster_by`` (the partition columns followed by a finer key) rows
-    are first range-partitioned on those columns, so each task writes a few
-    contiguous dates instead of a file for every date it holds, and a date
-    too large for one task is split across several by the finer key.
+    With ``cluster_by`` rows are first rebalanced on those columns, so each
+    task writes few files and a large date is split across several tasks.
     """
+    if owned is not None:
+        earlier = read_partitioned(df.sparkSession, path, df.schema)
+        if earlier is not None:
+            now = df.select(*partition_cols).distinct()
+            emptied = cut_lineage(
+                earlier.where(owned).select(*partition_cols).distinct().join(now, partition_cols, "left_anti")
+            )
+            if not emptied.isEmpty():
+                df = df.unionByName(emptied.withColumn("void", F.lit(True)), allowMissingColumns=True)
     if cluster_by:
-        df = df.repartitionByRange(*cluster_by)
+        df = df.hint("rebalance", *[F.col(c) for c in cluster_by])
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if owned is None else "dynamic")
         .partitionBy(*partition_cols)
-        .format(fmt)
-        .save(path)
+        .parquet(path)
     )
 
 
@@ -88,42 +102,83 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame | None:
+def read_partitioned(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The rows of a table written by ``write_partitions``; None when it doesn't exist yet."""
     if not _exists(spark, path):
         return None
-    return spark.read.schema(schema_ddl).parquet(path)
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    table = spark.read.schema(StructType([*fields, StructField("void", BooleanType())])).parquet(path)
+    return table.where(F.col("void").isNull()).drop("void")
 
 
 CACHE_DDL = (
     "title string, genre string, subgenre string, description string, thumbnail string, "
     "age_rating string, cast string, updated_on date, snapshot_date date"
 )
+POINTER_DDL = "snapshot_date date, version string, published_at timestamp"
 
 
-def cache_snapshot_before(spark: SparkSession, root: str, run_date, seed: DataFrame) -> DataFrame:
-    """The latest committed cache snapshot dated before ``run_date``; ``seed`` when there is none.
+def publish(spark: SparkSession, root: str, dates: list, version: str | None) -> None:
+    """Make ``version`` the current snapshot of ``dates``; None withdraws their snapshots.
 
-    The snapshot date is found with an aggregate over the partition column,
-    which Spark answers from partition metadata.
+    The pointers are appended as one small file, which appears whole or not at all.
     """
-    snaps = read_partitioned(spark, f"{root}/cache", CACHE_DDL)
-    if snaps is None:
-        return seed.select(*CACHE_COLUMNS)
-    before = snaps.where(F.col("snapshot_date") < F.lit(run_date).cast("date"))
-    latest = before.agg(F.max("snapshot_date").alias("d")).first()["d"]
-    if latest is None:
-        return seed.select(*CACHE_COLUMNS)
-    return snaps.where(F.col("snapshot_date") == F.lit(latest)).select(*CACHE_COLUMNS)
+    if dates:
+        days = F.explode(F.array(*[F.lit(d).cast("date") for d in dates])).alias("snapshot_date")
+        rows = spark.range(1, numPartitions=1).select(
+            days, F.lit(version).cast("string").alias("version"), F.current_timestamp().alias("published_at")
+        )
+        rows.write.mode("append").parquet(f"{root}/cache_versions")
+
+
+def current_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
+    """Per snapshot date, the version published last."""
+    if not _exists(spark, f"{root}/cache_versions"):
+        return None
+    pointers = spark.read.schema(POINTER_DDL).parquet(f"{root}/cache_versions")
+    newest = pointers.groupBy("snapshot_date").agg(
+        F.max_by("version", F.struct("published_at", "version")).alias("version")
+    )
+    return newest.where(F.col("version").isNotNull())
+
+
+def write_cache_snapshots(snapshots: DataFrame, root: str, dates: list) -> None:
+    """Write the caches of ``dates`` (told apart by ``snapshot_date``) as a new version, then publish it.
+
+    A run that stops before the last step leaves the earlier snapshots current.
+    """
+    version = uuid.uuid4().hex
+    (
+        snapshots.select(*CACHE_COLUMNS, "snapshot_date", F.lit(version).alias("version"))
+        .hint("rebalance", F.col("snapshot_date"))
+        .write.mode("append").partitionBy("snapshot_date", "version").parquet(f"{root}/cache")
+    )
+    publish(snapshots.sparkSession, root, dates, version)
 
 
 def write_cache_snapshot(cache: DataFrame, root: str, run_date) -> None:
-    out = cache.select(*CACHE_COLUMNS, F.lit(run_date).cast("date").alias("snapshot_date"))
-    write_partitions(out, f"{root}/cache", ["snapshot_date"])
+    write_cache_snapshots(cache.withColumn("snapshot_date", F.lit(run_date).cast("date")), root, [run_date])
+
+
+def _newest_snapshot(spark: SparkSession, root: str, wanted: Column) -> DataFrame | None:
+    current = current_snapshots(spark, root)
+    newest = None if current is None else current.where(wanted).orderBy(F.desc("snapshot_date")).first()
+    if newest is None:
+        return None
+    this = (F.col("snapshot_date") == F.lit(newest["snapshot_date"])) & (F.col("version") == newest["version"])
+    return spark.read.schema(f"{CACHE_DDL}, version string").parquet(f"{root}/cache").where(this).select(*CACHE_COLUMNS)
+
+
+def cache_snapshot_before(spark: SparkSession, root: str, run_date, seed: DataFrame) -> DataFrame:
+    """The latest published cache snapshot dated before ``run_date``; ``seed`` when there is none."""
+    found = _newest_snapshot(spark, root, F.col("snapshot_date") < F.lit(run_date).cast("date"))
+    return seed.select(*CACHE_COLUMNS) if found is None else found
 
 
 def read_cache_snapshot(spark: SparkSession, root: str, run_date) -> DataFrame:
-    snaps = spark.read.schema(CACHE_DDL).parquet(f"{root}/cache")
-    return snaps.where(F.col("snapshot_date") == F.lit(run_date).cast("date")).select(*CACHE_COLUMNS)
+    """The published snapshot of ``run_date``, without rows when there is none."""
+    found = _newest_snapshot(spark, root, F.col("snapshot_date") == F.lit(run_date).cast("date"))
+    return spark.createDataFrame([], CACHE_DDL).select(*CACHE_COLUMNS) if found is None else found
 
 
 LISTING_DDL = (
@@ -142,5 +197,5 @@ def listings_before(spark: SparkSession, root: str, run_date) -> DataFrame | Non
 
 __all__ = [
     "OUTPUT_CONF", "output_root", "cut_lineage", "write_partitions", "cache_snapshot_before",
-    "write_cache_snapshot", "read_cache_snapshot", "listings_before", "SCHEMAS",
+    "write_cache_snapshot", "write_cache_snapshots", "publish", "read_cache_snapshot", "listings_before", "SCHEMAS",
 ]

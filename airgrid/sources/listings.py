@@ -11,6 +11,7 @@ tasks as the number of files grows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +32,9 @@ RECORD_SCHEMA = (
     "line_no int, fields array<string>, open_quote boolean"
 )
 
+# An optional quoted part (its closing quote may be missing at the end), plain text, and the separator.
+_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)("|\Z))?([^,\n]*)(,|\n|\Z)')
+
 BOM = "﻿"
 
 
@@ -41,51 +45,15 @@ def split_records(content: str) -> list[tuple[list[str], bool]]:
     a double quote runs to the matching quote, with doubled quotes inside
     standing for one.  A final newline does not start an empty record.
     """
-    records: list[tuple[list[str], bool]] = []
-    fields: list[str] = []
-    buf: list[str] = []
-    i, n = 0, len(content)
-    at_field_start = True
-    in_quote = False
-    while i < n:
-        ch = content[i]
-        if in_quote:
-            if ch == '"':
-                if i + 1 < n and content[i + 1] == '"':
-                    buf.append('"')
-                    i += 2
-                    continue
-                in_quote = False
-            else:
-                buf.append(ch)
-            i += 1
-            continue
-        if ch == '"' and at_field_start:
-            in_quote = True
-            at_field_start = False
-        elif ch == ",":
-            fields.append("".join(buf))
-            buf = []
-            at_field_start = True
-            i += 1
-            continue
-        elif ch == "\n":
-            fields.append("".join(buf))
-            records.append((fields, False))
-            fields, buf = [], []
-            at_field_start = True
-            i += 1
-            continue
-        else:
-            buf.append(ch)
-            at_field_start = False
-        i += 1
-    if in_quote:
-        fields.append("".join(buf))
-        records.append((fields, True))
-    elif buf or fields or not at_field_start:
-        fields.append("".join(buf))
-        records.append((fields, False))
+    records, fields, at = [], [], 0
+    while at < len(content) or fields:
+        found = _FIELD.match(content, at)
+        quoted, closing, plain, separator = found.groups()
+        fields.append((quoted or "").replace('""', '"') + plain)
+        at = found.end()
+        if separator != ",":
+            records.append((fields, closing == ""))
+            fields = []
     return records
 
 

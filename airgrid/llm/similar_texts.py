@@ -2,8 +2,9 @@
 
 Every text is a set of hashed shingles.  In an order that puts rare shingles
 first, two similar sets must share one of their first few (the prefix), so
-texts meet on prefix shingles only; lengths and the positions of the shared
-shingle rule out more pairs, and each pair left is verified once.
+texts meet on prefix shingles only; lengths, the positions of the shared
+shingle and the sets' profiles rule out more pairs, and each pair left is
+verified once.
 
 A group of n near copies has n * n / 2 links, which nobody needs to list.  So
 texts are first compared with one leader per shingle, the text with the fewest
@@ -75,6 +76,22 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def profile(shingles: np.ndarray) -> bytes | None:
+    """How many shingles fall into each of many equal hash ranges, two to four on average; None if a count needs over a byte."""
+    bits = max(1, len(shingles).bit_length() - 2)
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def may_overlap(a: bytes | None, b: bytes | None, percent: int = PERCENT) -> bool:
+    """Suffix filter: two sets cut at the same hashes share at most the smaller count of every range."""
+    if a is None or b is None:
+        return True
+    fewer, more = sorted((np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b)), key=len)
+    more = more.reshape(len(fewer), -1).sum(axis=1)
+    return (100 + percent) * np.minimum(fewer, more).sum() >= percent * (fewer.sum() + more.sum())
+
+
 def packed(counts: np.ndarray) -> bytes:
     return zlib.compress(counts.tobytes(), 1)
 
@@ -100,7 +117,7 @@ def _summed(partials: DataFrame) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Per row of ``docs`` (doc_id, text): doc_id, set_id, n_shingles; and how often shingles occur, by hash value."""
+    """Per row of ``docs`` (doc_id, text): doc_id, set_id, n_shingles, profile; and how often shingles occur, by hash value."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -112,18 +129,19 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 counts += np.bincount((np.concatenate(sets) >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "set_id": [set_id(s) for s in sets], "n_shingles": [len(s) for s in sets],
+                "profile": [profile(s) for s in sets],
                 "part": pd.array([None] * len(sets), "Int32"), "task": 0, "counts": None,
             })
         yield pd.DataFrame({
-            "doc_id": pd.array([None] * COUNTER_PARTS, "Int64"), "set_id": 0, "n_shingles": 0,
+            "doc_id": pd.array([None] * COUNTER_PARTS, "Int64"), "set_id": 0, "n_shingles": 0, "profile": None,
             "part": pd.array(range(COUNTER_PARTS), "Int32"), "task": TaskContext.get().partitionId(),
             "counts": [packed(c) for c in np.split(counts, COUNTER_PARTS)],
         })
 
-    schema = "doc_id long, set_id long, n_shingles long, part int, task int, counts binary"
+    schema = "doc_id long, set_id long, n_shingles long, profile binary, part int, task int, counts binary"
     scanned = cut_lineage(docs.select("doc_id", "text").mapInPandas(scan, schema))
     counts = _summed(scanned.where("part is not null").select("part", "task", "counts"))
-    return scanned.where("part is null").select("doc_id", "set_id", "n_shingles"), counts
+    return scanned.where("part is null").select("doc_id", "set_id", "n_shingles", "profile"), counts
 
 
 def prefix_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
@@ -161,18 +179,26 @@ def may_link(n: Column, place: Column, other_n: Column, other_place: Column, per
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
-    """Whether two sorted sets reach the similarity.  The suffix filter comes first: cut at a pivot, the halves' sizes bound the overlap."""
-    needed = percent * (len(a) + len(b))
-    pivot = a[len(a) // 2]
-    left, right = np.searchsorted(a, pivot), np.searchsorted(b, pivot)
-    if (100 + percent) * (min(left, right) + min(len(a) - left, len(b) - right)) < needed:
-        return False
-    return (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= needed
+    """Whether two sets reach the similarity."""
+    return (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= percent * (len(a) + len(b))
+
+
+def overlapping(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose profiles allow the similarity; this spares reading most sets that aren't similar."""
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    profiles = described.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("profile").alias("profile"))
+
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([may_overlap(x, y, percent) for x, y in zip(a, b)], dtype=bool)
+
+    one, other = (profiles.select(F.col("set_id").alias(c), F.col("profile").alias(f"_{c}")) for c in ("a", "b"))
+    return pairs.join(one, "a").join(other, "b").where(possible("_a", "_b")).select("a", "b")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that really are similar."""
-    pairs = cut_lineage(pairs)
+    pairs = cut_lineage(overlapping(cut_lineage(pairs), described, percent))
     sets = sets_of(docs, described, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct())
 
     @F.pandas_udf("boolean")
@@ -201,7 +227,8 @@ def sets_of(docs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataFra
         marked = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             found = [s for s in shingle_sets(batch["text"][marked[batch["slot"].to_numpy(int)]].tolist()) if len(s)]
-            yield pd.DataFrame({"set_id": [set_id(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
+            if found:
+                yield pd.DataFrame({"set_id": [set_id(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), "text").select(slot, "text")
     return texts.mapInPandas(scan, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
@@ -247,7 +274,7 @@ def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     more = verified(pairs(F.col("set_id"), F.col("o_set_id"), open_pairs), docs, described, percent)
     groups = connected_components(links.union(more))
 
-    named = cut_lineage(grouped(described, "set_id", "group"))
+    named = cut_lineage(grouped(described.drop("profile"), "set_id", "group"))
     first = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("_first"))
     return named.join(first, (F.col("n_shingles") > 0) & (named["group"] == first["group"]), "left").select(
         "doc_id", "n_shingles", F.coalesce("_first", "doc_id").alias("component_id")

@@ -284,9 +284,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=COLUMNS)
 
     long_enough = texts.where(F.col("n_bytes") >= LENGTH)
-    met = long_enough.mapInPandas(find_anchors, "key long, text_key long, n_bytes int, place int").repartition("key")
+    met = cut_lineage(long_enough.mapInPandas(find_anchors, "key long, text_key long, n_bytes int, place int"))
     place = F.struct("text_key", "n_bytes", "place")
     twice = met.groupBy("key").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first < _last").select("key")
+    # Dealt anew, both sides of the join come from plain shuffles, so adaptive execution can split a frequent gram.
+    twice = twice.hint("rebalance")
     wanted = met.join(twice, "key").groupBy("text_key", "n_bytes").agg(F.collect_set(F.struct("key", "place")).alias("found"))
     surroundings = long_enough.join(wanted, ["text_key", "n_bytes"]).select("text_key", "n_bytes", "data", "found")
 

@@ -19,6 +19,7 @@ its surroundings, which go through the same steps with longer grams.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,7 @@ REACH = LENGTH - GRAM  # an anchor lies at most so many bytes after the start of
 SEGMENT = 1 << 22  # bytes of one text that are searched for anchors at a time
 SHALLOW = 32  # bytes that quicksort looks at
 MOST_TOGETHER = 2_000  # different surroundings of one gram that are sorted together
+REMEMBERED = 50_000  # different surroundings that a task keeps in mind while it cuts them
 BYTE_HASHES = np.random.default_rng(3).integers(0, 1 << 64, 256, np.uint64)
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -173,6 +175,37 @@ def surrounding(data: bytes, key: int, low: int, high: int, name: tuple[int, int
     return key, low, high, *name, place, at - start, piece, piece_key
 
 
+def whole(row: tuple) -> tuple[int, int, int, int]:
+    """The span (text_key, n_bytes, start, end) of all strings around a row's anchor."""
+    _, low, high, text_key, n_bytes, place, before, piece, _ = row
+    return text_key, n_bytes, place - min(high, before), place - max(low, LENGTH - len(piece) + before) + LENGTH
+
+
+def settled(row: tuple) -> tuple:
+    """A row whose strings are all known to be repeated: without a piece, its span in place and before, spread by text."""
+    text_key, n_bytes, start, end = whole(row)
+    return text_key, 0, 0, text_key, n_bytes, start, end, None, 0
+
+
+def settle_copies(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """``rows`` of different places, of which only two with equal surroundings need to be compared; more are settled.
+
+    So a passage that very many texts share sends few rows to the task that
+    compares its gram.  Forgetting what was seen only sends more of them.
+    """
+    seen: dict[tuple[int, bytes], int] = {}
+    for row in rows:
+        times = seen.get(row[6:8], 0)
+        if times == 2:
+            yield settled(row)
+            continue
+        if len(seen) >= REMEMBERED:
+            seen.clear()
+            times = 0
+        seen[row[6:8]] = times + 1
+        yield row
+
+
 def halves(row: tuple) -> Iterator[tuple]:
     """Split a row's offsets in two; the longer gram that all strings of a half contain becomes its key."""
     _, low, high, text_key, n_bytes, place, before, piece, _ = row
@@ -192,9 +225,6 @@ def compare(rows: Iterator[tuple]) -> Iterator[tuple[tuple | None, tuple | None]
     def span(row: tuple, least: int, most: int) -> tuple:
         return row[3], row[4], row[5] - most, row[5] - least + LENGTH
 
-    def whole(row: tuple) -> tuple:
-        return span(row, max(row[1], LENGTH - len(row[7]) + row[6]), min(row[2], row[6]))
-
     def settle(group: list[tuple]) -> Iterator[tuple]:
         if len(group) > 1:
             before, after = [r[7][: r[6]][::-1] for r in group], [r[7][r[6] :] for r in group]
@@ -205,6 +235,9 @@ def compare(rows: Iterator[tuple]) -> Iterator[tuple[tuple | None, tuple | None]
     group: list[tuple] = []
     last, split, told = None, False, False
     for row in rows:
+        if row[7] is None:
+            yield row[3:7], None
+            continue
         if last is not None and row[0] == last[0] and row[8] == last[8] and row[6:8] == last[6:8]:
             if row[3:6] != last[3:6]:  # the same place may come twice
                 if not told:
@@ -271,17 +304,18 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     def cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: set[tuple[int, int]] = set()
-        for batch in batches:
-            rows = []
-            for text_key, n_bytes, data, found in batch.itertuples(index=False, name=None):
-                if (text_key, n_bytes) not in done:
-                    done.add((text_key, n_bytes))
-                    rows += [surrounding(data, a["key"], 0, REACH, (text_key, n_bytes), a["place"], a["place"]) for a in found]
-                if len(rows) > 20_000:
-                    yield pd.DataFrame(rows, columns=COLUMNS)
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=COLUMNS)
+
+        def cut() -> Iterator[tuple]:
+            for batch in batches:
+                for text_key, n_bytes, data, found in batch.itertuples(index=False, name=None):
+                    if (text_key, n_bytes) not in done:
+                        done.add((text_key, n_bytes))
+                        for a in found:
+                            yield surrounding(data, a["key"], 0, REACH, (text_key, n_bytes), a["place"], a["place"])
+
+        rows = settle_copies(cut())
+        while some := list(itertools.islice(rows, 20_000)):
+            yield pd.DataFrame(some, columns=COLUMNS)
 
     long_enough = texts.where(F.col("n_bytes") >= LENGTH)
     met = cut_lineage(long_enough.mapInPandas(find_anchors, "key long, text_key long, n_bytes int, place int"))

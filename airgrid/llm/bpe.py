@@ -15,6 +15,7 @@ import base64
 import heapq
 import os
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,7 +113,8 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class Encoder(dict):
     """Pre-token to packed ids; an entry is worked out when it is first asked for.
 
-    Broadcast once, it serves every task of a Python worker, with the entries gathered so far.
+    Broadcast once, it serves every task of a Python worker.  A task forgets its entries
+    when it ends, so that idle workers hold no memory.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, vocabulary: PerfectHash | None = None):
@@ -146,8 +148,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))  # as large as the vocabulary
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([encoder.value.encode(t or "") for t in texts], dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        try:
+            for texts in batches:
+                yield pd.Series([encoder.value.encode(t or "") for t in texts], dtype=object)
+        finally:
+            encoder.value.clear()
 
     return docs.withColumn("ids", encode("text"))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -139,8 +140,12 @@ def count_prefixes(docs: DataFrame, counter: PrefixCounter) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(counter)  # as large as the vocabulary
 
     @F.pandas_udf("binary")
-    def steps(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.steps(t or "") for t in texts], dtype=object)
+    def steps(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        try:
+            for texts in batches:
+                yield pd.Series([shared.value.steps(t or "") for t in texts], dtype=object)
+        finally:
+            shared.value.clear()  # idle workers hold no memory
 
     return docs.withColumn("token_steps", steps("text"))
 

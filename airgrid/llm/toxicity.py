@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from airgrid.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 2_500  # labelled texts of each class that training takes at most
-SAMPLE_CHARS = 20_000  # longer texts aren't used for training
-CHAIN = 64  # words in one chain; longer texts are several chains
+SAMPLE_CHARS = 12_000_000  # characters of each class that training takes at most
+SECTION_CHARS = 200_000  # of a longer text, training takes one section of this length
+CHAIN = 64  # words in one row of the arrays; longer texts take several rows
 BUCKETS = 1 << 18  # weights; spellings share one only by chance
 TELLING = 6.0  # a spelling is toxic when it is so many times as frequent in toxic texts
 CLOSE = 0.6  # ... and at least this near, in logarithms, to the most telling word of its text
@@ -52,21 +54,51 @@ def chains(lengths: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return laid.reshape(-1, CHAIN), held.reshape(-1, CHAIN), first
 
 
+def carried_odds(
+    scores: np.ndarray, held: np.ndarray, moves: np.ndarray, first: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each row say about its neighbours: the odds that enter it from either side.
+
+    Each row becomes one matrix that takes the weights of the two states
+    through all its words; texts of several rows then pass from row to row.
+    """
+    factor, pair = np.exp(np.clip(scores, -30, 30)), np.exp(moves)
+    through = np.tile(np.eye(2), (len(scores), 1, 1))
+    for t in range(CHAIN):
+        clean = pair[0, 0] * through[:, 0] + pair[1, 0] * through[:, 1]
+        toxic = factor[:, t, None] * (pair[0, 1] * through[:, 0] + pair[1, 1] * through[:, 1])
+        ahead = np.stack([clean, toxic], axis=1)
+        through = np.where(held[:, t, None, None], ahead / ahead.sum(axis=(1, 2), keepdims=True), through)
+    start, end = np.ones((len(scores), 2)), np.ones((len(scores), 2))
+    rows = np.diff(np.r_[first, len(scores)])
+    for r in range(1, rows.max(initial=0)):
+        into = first[rows > r] + r
+        start[into] = np.einsum("nij,nj->ni", through[into - 1], start[into - 1])
+        start[into] /= start[into].sum(axis=1, keepdims=True)
+        into = (first + rows)[rows > r] - r - 1
+        end[into] = np.einsum("nji,nj->ni", through[into + 1], end[into + 1])
+        end[into] /= end[into].sum(axis=1, keepdims=True)
+    return start[:, 1] / start[:, 0], end[:, 1] / end[:, 0]
+
+
 def marginals(
-    scores: np.ndarray, held: np.ndarray, moves: np.ndarray, count_moves: bool = False
+    scores: np.ndarray, held: np.ndarray, moves: np.ndarray, start: np.ndarray | float = 1.0, end: np.ndarray | float = 1.0,
+    count_moves: bool = False,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward: each word's probability of being toxic and, if asked for, the expected moves between states.
 
     ``scores`` are log-potentials of the toxic state against the clean one,
-    ``moves`` those of state pairs.  With two states it is enough to carry
-    the odds of toxic against clean in either direction.
+    ``moves`` those of state pairs, ``start`` and ``end`` the odds that enter
+    each row from outside.  With two states it is enough to carry the odds of
+    toxic against clean in either direction.
     """
     factor = np.exp(np.clip(scores, -30, 30)).T.copy()
     pair, held = np.exp(moves), held.T.copy()
     forward, backward = np.empty_like(factor), np.ones_like(factor)
-    forward[0] = factor[0] * (pair[0, 1] + pair[1, 1]) / (pair[0, 0] + pair[1, 0])
+    forward[0] = factor[0] * (pair[0, 1] + pair[1, 1] * start) / (pair[0, 0] + pair[1, 0] * start)
     for t in range(1, CHAIN):
         forward[t] = factor[t] * (pair[0, 1] + pair[1, 1] * forward[t - 1]) / (pair[0, 0] + pair[1, 0] * forward[t - 1])
+    backward[-1] = end  # rows that go on are full
     for t in range(CHAIN - 1, 0, -1):
         ahead = factor[t] * backward[t]
         odds = (pair[1, 0] + pair[1, 1] * ahead) / (pair[0, 0] + pair[0, 1] * ahead)
@@ -83,7 +115,7 @@ def marginals(
 class Tagger(dict):
     """A trained field.  As a dictionary it holds the scores of the words met so far."""
 
-    REMEMBERED = 1 << 20
+    REMEMBERED = 1 << 18
 
     def __init__(self, weights: np.ndarray, moves: np.ndarray, curve: np.ndarray):
         super().__init__()
@@ -104,8 +136,10 @@ class Tagger(dict):
         lengths = np.array([len(s) for s in scored], int)
         if not lengths.sum():
             return scored
-        laid, held, _ = chains(lengths, np.concatenate(scored))
-        toxic = [marginals(laid[i : i + 8_192], held[i : i + 8_192], self.moves)[0] for i in range(0, len(laid), 8_192)]
+        laid, held, first = chains(lengths, np.concatenate(scored))
+        start, end = carried_odds(laid, held, self.moves, first[lengths > 0])
+        parts = (slice(i, i + 8_192) for i in range(0, len(laid), 8_192))
+        toxic = [marginals(laid[p], held[p], self.moves, start[p], end[p])[0] for p in parts]
         return np.split(np.concatenate(toxic)[held], np.cumsum(lengths)[:-1])
 
     def score(self, tagged: list[np.ndarray]) -> np.ndarray:
@@ -182,20 +216,42 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarra
     return curve
 
 
-def train_tagger(docs: DataFrame, labels: DataFrame) -> Tagger:
-    """Train on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) cover.
+def draw_sample(docs: DataFrame, labels: DataFrame, per_class: int, chars: int) -> tuple[pd.DataFrame, dict[int, int]]:
+    """Labelled texts to train on (doc_id, text, toxic), and how many texts of each class there are.
 
-    Takes at most ``SAMPLE_PER_CLASS`` texts of each class, those whose ids
-    hash lowest.  Without texts of both classes, every text gets a score of 0.
+    Of each class, texts come in the order of their ids' hashes until there are
+    ``per_class`` texts or ``chars`` characters.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    usable = labels.join(docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id"), "doc_id", "left_semi")
+    sizes = docs.where(F.length("text") > 0).groupBy("doc_id").agg(F.max(F.length("text")).alias("size"))
+    usable = labels.join(sizes, "doc_id")
     total = dict(usable.groupBy("toxic").count().collect())
+    chosen: list[tuple[int, int]] = []
+    for y in total:
+        left = chars
+        for doc_id, size in usable.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).select("doc_id", "size").collect():
+            if left > 0:
+                chosen.append((doc_id, y))
+            left -= min(size, SECTION_CHARS)
+    picked = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
+    section = F.pmod(F.xxhash64("doc_id"), F.ceil(F.length("text") / SECTION_CHARS)) * SECTION_CHARS + 1
+    rows = docs.where(F.length("text") > 0).join(F.broadcast(picked), "doc_id").select(  # bounded above
+        "doc_id", F.col("text").substr(section.cast("int"), F.lit(SECTION_CHARS)).alias("text"), "toxic"
+    )
+    return rows.toPandas().sort_values(["doc_id", "text"]).drop_duplicates("doc_id"), total
+
+
+def train_tagger(
+    docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, chars: int = SAMPLE_CHARS
+) -> Tagger:
+    """Train on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) cover.
+
+    Takes at most ``per_class`` texts and ``chars`` characters of each class.
+    Without texts of both classes, every text gets a score of 0.
+    """
+    rows, total = draw_sample(docs, labels, per_class, chars)
     if len(total) < 2:
         return Tagger(np.zeros(BUCKETS + 1), np.zeros((2, 2)), np.array([0.0, 0.0, 0.0, -30.0]))
-    lowest = [usable.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for y in (0, 1)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(lowest[0].union(lowest[1])), "doc_id")  # bounded above
-    rows = sample.where(F.length("text") <= SAMPLE_CHARS).toPandas().drop_duplicates("doc_id").sort_values("doc_id")
     toxic = rows["toxic"].to_numpy(int)
     weight = np.array([total[y] / max(1, (toxic == y).sum()) for y in (0, 1)])[toxic]
     half = np.zeros(len(rows), bool)
@@ -231,21 +287,25 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tagger)  # a fixed number of weights
 
     @F.pandas_udf("score double, spans array<struct<start int, end int>>")
-    def score(batch: pd.Series) -> pd.DataFrame:
-        texts, rows = batch.fillna("").tolist(), []
-        for i in range(0, len(texts), 1_000):
-            some = texts[i : i + 1_000]
-            tagged = shared.value.tag(some)
-            spans = [toxic_spans(t, p) for t, p in zip(some, tagged, strict=True)]
-            rows.append(pd.DataFrame({"score": shared.value.score(tagged), "spans": spans}))
-        return pd.concat(rows) if rows else pd.DataFrame({"score": [], "spans": []})
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        try:
+            for texts in batches:
+                rows = [pd.DataFrame({"score": [], "spans": []})]
+                for i in range(0, len(texts), 1_000):
+                    some = texts[i : i + 1_000].fillna("").tolist()
+                    tagged = shared.value.tag(some)
+                    spans = [toxic_spans(t, p) for t, p in zip(some, tagged, strict=True)]
+                    rows.append(pd.DataFrame({"score": shared.value.score(tagged), "spans": spans}))
+                yield pd.concat(rows[1:] or rows)
+        finally:
+            shared.value.clear()  # idle workers hold no memory
 
     return docs.withColumn("toxicity", score("text"))
 
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept from training, to measure accuracy on: a quarter, by checksum of its id."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def train_on_labels(spark: SparkSession, data_dir: str) -> Tagger:

@@ -356,8 +356,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     columns pass through, but for existing ones of these two names.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
-    keyed = docs.drop("kept", "removed").withColumn("text_key", F.xxhash64(data)).withColumn("n_bytes", F.octet_length(data))
-    spans = repeated_spans(keyed.select("text_key", "n_bytes", data.alias("data")))
+    others = [c for c in docs.columns if c not in ("kept", "removed")]
+    keyed = docs.select(F.struct(*others).alias("_row"), F.xxhash64(data).alias("text_key"), F.octet_length(data).alias("n_bytes"))
+    spans = repeated_spans(keyed.select("text_key", "n_bytes", F.coalesce("_row.text", F.lit("")).cast("binary").alias("data")))
     marks = spans.groupBy("text_key", "n_bytes").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
 
     @F.pandas_udf("kept binary, removed array<struct<start int, end int>>")
@@ -372,8 +373,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             rows.append((b"".join([*parts, raw[at:]]), [{"start": a, "end": b} for a, b in removed]))
         return pd.DataFrame(rows, columns=["kept", "removed"])
 
-    joined = keyed.join(marks, ["text_key", "n_bytes"], "left").withColumn("_cut", cut("text", "_spans"))
-    return joined.select(*(c for c in docs.columns if c not in ("kept", "removed")), "_cut.kept", "_cut.removed")
+    joined = keyed.join(marks, ["text_key", "n_bytes"], "left").withColumn("_cut", cut("_row.text", "_spans"))
+    return joined.select("_row.*", "_cut.kept", "_cut.removed")
 
 
 def strip_documents(spark: SparkSession, data_dir: str) -> DataFrame:

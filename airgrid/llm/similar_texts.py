@@ -128,18 +128,19 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             if sets:
                 counts += np.bincount((np.concatenate(sets) >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "set_id": [set_id(s) for s in sets], "n_shingles": [len(s) for s in sets],
+                "doc_id": batch["doc_id"], "set_id": [set_id(s) for s in sets], "n_shingles": [len(s) for s in sets],
                 "profile": [profile(s) for s in sets],
                 "part": pd.array([None] * len(sets), "Int32"), "task": 0, "counts": None,
             })
         yield pd.DataFrame({
-            "doc_id": pd.array([None] * COUNTER_PARTS, "Int64"), "set_id": 0, "n_shingles": 0, "profile": None,
+            "doc_id": None, "set_id": 0, "n_shingles": 0, "profile": None,
             "part": pd.array(range(COUNTER_PARTS), "Int32"), "task": TaskContext.get().partitionId(),
             "counts": [packed(c) for c in np.split(counts, COUNTER_PARTS)],
         })
 
-    schema = "doc_id long, set_id long, n_shingles long, profile binary, part int, task int, counts binary"
-    scanned = cut_lineage(docs.select("doc_id", "text").mapInPandas(scan, schema))
+    schema = "doc_id string, set_id long, n_shingles long, profile binary, part int, task int, counts binary"
+    named = docs.select(F.col("doc_id").cast("string"), "text")  # text keeps ids exact
+    scanned = cut_lineage(named.mapInPandas(scan, schema).withColumn("doc_id", F.col("doc_id").cast("long")))
     counts = _summed(scanned.where("part is not null").select("part", "task", "counts"))
     return scanned.where("part is null").select("doc_id", "set_id", "n_shingles", "profile"), counts
 

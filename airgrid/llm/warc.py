@@ -164,7 +164,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     )
     ready = keyed.join(
         revisits, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left"
-    ).select("page_id", "url", "payload", "original")
+    ).select(F.col("page_id").cast("string"), "url", "payload", F.col("original").cast("string"))  # text keeps ids exact
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -174,7 +174,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 if out is None:
                     path, records = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(path, compression=None)
-                page_id, original = (None if pd.isna(x) else int(x) for x in (page_id, original))
+                page_id, original = (int(x) if isinstance(x, str) else None for x in (page_id, original))
                 out.write(record_bytes(page_id, url, bytes(payload), original))
                 records += 1
                 if out.tell() >= ARCHIVE_BYTES:
@@ -190,6 +190,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """One row per record of the listed ``archives`` (path), which lie in the store that ``folder`` names."""
+    ids = ("page_id", "refers_to")  # travel as text, which keeps them exact
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -198,15 +199,17 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 with store.open_input_stream(path, compression=None) as stream:
                     rows = []
                     for pieces in members(stream):
-                        rows.append(read_record(io.BufferedReader(Piecewise(pieces), CHUNK)))
+                        record = read_record(io.BufferedReader(Piecewise(pieces), CHUNK))
+                        rows.append({k: str(v) if k in ids and v is not None else v for k, v in record.items()})
                         if len(rows) == 5_000:
                             yield pd.DataFrame(rows)
                             rows = []
                     if rows:
                         yield pd.DataFrame(rows)
 
-    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return archives.select("path").mapInPandas(read, schema)
+    schema = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string"
+    records = archives.select("path").mapInPandas(read, schema)
+    return records.withColumns({name: F.col(name).cast("long") for name in ids})
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

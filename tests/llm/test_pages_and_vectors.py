@@ -36,6 +36,13 @@ def test_archives_read_back(spark, out_dir):
     assert warc.read_archives(nothing, f"file://{out_dir}").count() == 0
 
 
+def test_large_page_ids_stay_exact_next_to_missing_ones(spark, out_dir):
+    big = 2**53 + 1
+    pages = spark.createDataFrame([(i, "http://x", "<p>a</p>", "") for i in (big, None, big - 2)], PAGES)
+    read = warc.read_archives(warc.write_archives(pages.coalesce(1), f"file://{out_dir}"), f"file://{out_dir}").collect()
+    assert {(r.page_id, r.refers_to) for r in read} == {(big, None), (None, big), (big - 2, big)}
+
+
 def test_damaged_records_are_noticed():
     record = gzip.decompress(warc.record_bytes(1, None, b"payload", None))
     assert warc.read_record(io.BytesIO(record))["payload_bytes"] == 7

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from airgrid.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 2_500  # labelled texts of each class that training takes at most
-SAMPLE_CHARS = 12_000_000  # characters of each class that training takes at most
+SAMPLE_CHARS = 6_000_000  # characters of each class that training takes at most
 SECTION_CHARS = 200_000  # of a longer text, training takes one section of this length
 CHAIN = 64  # words in one row of the arrays; longer texts take several rows
 BUCKETS = 1 << 18  # weights; spellings share one only by chance
@@ -159,20 +159,20 @@ def evidence(tagged: list[np.ndarray]) -> np.ndarray:
 
 def fit_field(texts: list[str], toxic: np.ndarray, steps: int = 80) -> tuple[np.ndarray, np.ndarray]:
     """Weights of spellings (the last one is a constant) and of moves, from texts and their labels."""
-    found = [WORDS.findall(t) for t in texts]
-    lengths = np.array([len(f) for f in found], int)
-    codes, words = pd.factorize(np.array([w for f in found for w in f], dtype=object))
+    number: dict[str, int] = {}  # of every word
+    coded = [np.array([number.setdefault(w, len(number)) for w in WORDS.findall(t)], np.int32) for t in texts]
+    lengths, codes, words = np.array([len(c) for c in coded], int), np.concatenate(coded), list(number)
     parts = [spellings(w) for w in words]
-    owner = np.repeat(np.arange(len(words)), [len(p) for p in parts])
-    bucket = np.array([b for p in parts for b in p], int)
+    size = np.array([len(p) for p in parts], int)
+    owner, bucket = np.repeat(np.arange(len(words)), size), np.concatenate([np.array(p, int) for p in parts])
 
     text = np.repeat(np.arange(len(texts)), lengths)
     in_texts = np.zeros((2, BUCKETS))  # clean and toxic texts that hold a spelling
-    pairs = np.unique(text * len(words) + codes)
-    by_word = pd.Series(bucket).groupby(owner).agg(list)
-    holds = pd.DataFrame({"text": pairs // len(words), "bucket": by_word.reindex(pairs % len(words)).to_numpy()})
-    holds = holds.explode("bucket").drop_duplicates()
-    np.add.at(in_texts, (toxic[holds["text"].to_numpy(int)], holds["bucket"].to_numpy(int)), 1)
+    starts = np.cumsum(size) - size
+    for t, c in enumerate(coded):
+        own = np.unique(c)
+        at = np.repeat(starts[own] - np.cumsum(size[own]) + size[own], size[own]) + np.arange(size[own].sum())
+        in_texts[toxic[t], np.unique(bucket[at])] += 1
     rate = (in_texts + 0.5) / (np.bincount(toxic, minlength=2)[:, None] + 1)
     telling = np.where(in_texts[1] >= 5, np.log(rate[1] / rate[0]), 0)
     word_tells = np.full(len(words), -np.inf)
@@ -261,6 +261,7 @@ def train_tagger(
     tagger = Tagger(*fit_field(texts[half].tolist(), toxic[half]), np.zeros(4))
     unseen = ~half if len(set(toxic[~half])) == 2 else half
     tagger.curve = fit_curve(evidence(tagger.tag(texts[unseen].tolist())), toxic[unseen], weight[unseen])
+    tagger.clear()
     return tagger
 
 

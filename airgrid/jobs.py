@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.functions import text
@@ -22,7 +22,7 @@ from airgrid.plans import backfill, daily, rounds, store
 from airgrid.sources import listings as listing_src
 from airgrid.sources import pages as page_src
 from airgrid.sources import search
-from airgrid.sources.tables import SIX_FIELDS
+from airgrid.sources.tables import SIX_FIELDS, empty_table
 
 # ------------------------------------------------------------------ helpers
 
@@ -66,9 +66,9 @@ def _misses(spark, data_dir) -> DataFrame:
     return cache.find_cache_misses(_schedule(spark, data_dir), src.table("title_cache"))
 
 
-def _stages(spark, data_dir) -> dict[str, DataFrame]:
+def _enrichment(spark, data_dir) -> enrich.Enrichment:
     src = _src(spark, data_dir)
-    return enrich.enrichment_stages(
+    return enrich.Enrichment(
         store.cut_lineage(_misses(spark, data_dir)),
         src.table("title_overrides"),
         src.table("label_rules"),
@@ -109,7 +109,13 @@ def quarantine_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_src.extract_slots(_src(spark, data_dir).table("schedule_pages"))
+    """Programme lines of the stored pages, written by broadcast date; skipped lines are counted in the same pass."""
+    root = state_root(spark, data_dir, "page_slots")
+    counts = Observation("page_lines")
+    slots = page_src.extract_slots(_src(spark, data_dir).table("schedule_pages"), counts)
+    store.write_partitions(slots, f"{root}/slots", ["broadcast_date"])
+    store.write_partitions(spark.createDataFrame([counts.get], "pages bigint, lines bigint, skipped_lines bigint"), f"{root}/report", [])
+    return store.read_partitioned(spark, f"{root}/slots", slots.schema).select(*slots.columns)
 
 
 def page_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +123,7 @@ def page_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_slot_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.combine_slot_sources(_feed(spark, data_dir), extract_slots(spark, data_dir))
+    return schedule.combine_slot_sources(_feed(spark, data_dir), page_src.extract_slots(_src(spark, data_dir).table("schedule_pages")))
 
 
 def drop_off_air(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +245,7 @@ def _day_airings(spark, data_dir, run_date):
     return daily.enriched_airings(slots, src.table("title_cache"), src)
 
 
-def upsert_cache(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+def _merged_cache(spark, data_dir, run_date) -> DataFrame:
     """The cache after merging the run date's enriched airings (pending ones left out)."""
     rd = _run_date(spark, data_dir, run_date)
     src = _src(spark, data_dir)
@@ -247,16 +253,25 @@ def upsert_cache(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame
     return cache.upsert_cache(src.table("title_cache"), airings, rd, src.table("title_overrides"))
 
 
-def write_cache(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """Write the upserted cache as the run date's snapshot and read it back."""
+def _write_merged_cache(spark, data_dir, run_date, job: str) -> DataFrame:
     rd = _run_date(spark, data_dir, run_date)
-    root = state_root(spark, data_dir, "cache")
-    store.write_cache_snapshot(upsert_cache(spark, data_dir, rd), root, rd)
+    root = state_root(spark, data_dir, job)
+    store.write_cache_snapshot(_merged_cache(spark, data_dir, rd), root, rd)
     return store.read_cache_snapshot(spark, root, rd)
 
 
+def upsert_cache(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Merge the run date's enriched airings into the stored cache, as a new dated snapshot."""
+    return _write_merged_cache(spark, data_dir, run_date, "upserted_cache")
+
+
+def write_cache(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Write the upserted cache as the run date's snapshot and read it back."""
+    return _write_merged_cache(spark, data_dir, run_date, "cache")
+
+
 def cache_growth(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    return cache.cache_growth(_cache_rows(spark, data_dir), upsert_cache(spark, data_dir, run_date))
+    return cache.cache_growth(_cache_rows(spark, data_dir), _merged_cache(spark, data_dir, run_date))
 
 
 def cache_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +347,12 @@ def backfill_days(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
 
 
 def enrichment_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rounds.enrichment_rounds(spark, _src(spark, data_dir), _misses(spark, data_dir))
+    """Enrich all missed titles from nothing, each round reading the landed responses to the last one's requests."""
+    src = _src(spark, data_dir)
+    misses = store.cut_lineage(_misses(spark, data_dir))
+    landed = {name: src.table(name) for name in rounds.LANDED}
+    nothing = {name: empty_table(spark, name) for name in rounds.LANDED}
+    return rounds.enrichment_rounds(misses, src.table("title_overrides"), src.table("label_rules"), nothing, rounds.answers_from(landed))
 
 
 # ------------------------------------------------------------------ rules
@@ -483,14 +503,14 @@ def select_certification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = _stages(spark, data_dir)["catalogue"]
+    cat = _enrichment(spark, data_dir).catalogue
     return cat.where(~F.col("pending")).select(
         "title", "genre", "matched", "description", "thumbnail", "subgenre", "age_rating", "cast"
     )
 
 
 def _unsettled_pairs(spark, data_dir) -> DataFrame:
-    return _stages(spark, data_dir)["rest"]
+    return _enrichment(spark, data_dir).rest
 
 
 def build_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,40 +541,43 @@ def web_search_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coalesce_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows with thumbnail and cast gaps filled from web search (keyed by listed genre)."""
-    st = _stages(spark, data_dir)
-    co = st["coalesced"].where(~F.col("pending"))
+    co = _enrichment(spark, data_dir).coalesced.where(~F.col("pending"))
     return co.select("title", F.col("listed_genre").alias("genre"), "thumbnail", "cast")
 
 
 # ---------------------------------------------------------- language model
 
 
+def _incomplete(spark, data_dir) -> DataFrame:
+    settled = _enrichment(spark, data_dir).incomplete.where("settled")
+    return settled.select("title", F.col("listed_genre").alias("genre"), "selected")
+
+
 def select_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles whose lookups are all answered, by listed genre, and whether a field is still missing."""
-    settled = _stages(spark, data_dir)["incomplete"].where("settled")
-    return settled.select("title", F.col("listed_genre").alias("genre"), "selected")
+    return _incomplete(spark, data_dir)
 
 
 def build_fill_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
-    inc = _stages(spark, data_dir)["incomplete"]
+    inc = _enrichment(spark, data_dir).incomplete
     ctx = labels.with_label_context(inc, src.table("label_rules"))
     return completion.build_fill_prompts(ctx, F.col("_allowed_map"))
 
 
 def apply_fill_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = _stages(spark, data_dir)
+    filled = _enrichment(spark, data_dir).after_fill.where("selected")
     # A title listed under several genres gives one row, that of the first genre.
     first = F.min_by(F.struct(*SIX_FIELDS), F.coalesce("listed_genre", F.lit(""))).alias("first")
-    return st["after_fill"].where("selected").groupBy("title").agg(first).select("title", "first.*")
+    return filled.groupBy("title").agg(first).select("title", "first.*")
 
 
 def pending_fill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return completion.pending_fill_requests(_stages(spark, data_dir)["incomplete"], _src(spark, data_dir).table("llm_replies"))
+    return completion.pending_fill_requests(_incomplete(spark, data_dir), _src(spark, data_dir).table("llm_replies"))
 
 
 def _catalogue_casts(spark, data_dir) -> DataFrame:
-    return _stages(spark, data_dir)["catalogue"].where(~F.col("pending")).select("cast")
+    return _enrichment(spark, data_dir).catalogue.where(~F.col("pending")).select("cast")
 
 
 def build_translation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,7 +591,7 @@ def apply_translations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stages(spark, data_dir)["enriched"]
+    return _enrichment(spark, data_dir).enriched
 
 
 # ------------------------------------------------------------- streaming

@@ -129,15 +129,15 @@ def upsert_cache(
     """Merge a day's enriched airings into the cache, newest row per title winning.
 
     New airings beat stored rows; among a title's airings the greatest
-    (channel, seq) wins; among stored rows the newest ``updated_on`` then the
+    (channel, seq) wins, then the smallest fields; among stored rows the newest ``updated_on`` then the
     smallest fields.  Both sides are reduced per title with map-side
     combining aggregates before they meet.
     """
     day = F.lit(run_date).cast("date")
     new = (
         airings.where(F.col("title").isNotNull())
-        .groupBy("title")
-        .agg(F.max_by(F.struct(*SIX_FIELDS), F.struct("channel", "seq")).alias("b"))
+        .groupBy("title", "channel", "seq").agg(F.min(F.struct(*SIX_FIELDS)).alias("a"))  # equal places: smallest fields
+        .groupBy("title").agg(F.max_by("a", F.struct("channel", "seq")).alias("b"))
         .select("title", *[f"b.{c}" for c in SIX_FIELDS], day.alias("updated_on"), F.lit(1).alias("_new"))
     )
     old = dedupe_title_cache(old_cache).withColumn("_new", F.lit(0))

@@ -262,6 +262,7 @@ def catalogue_enrichment(
 
     Returns every pair with ``pending`` (a response still to land) and
     ``matched``; unmatched settled pairs carry '' in all five fields.
+    ``content_type`` and ``content_id`` name the item in use or waited for.
     """
     c = _candidates(pairs, parsed_search, rank_overrides)
     ex = c.select("title", "genre", F.posexplode("cands").alias("pos", "cand")).select(
@@ -286,7 +287,7 @@ def catalogue_enrichment(
     matched = F.coalesce(F.col("b.state") == "ok", F.lit(False))
     pending = F.coalesce(F.col("b.state") == "pending", F.lit(False))
     out = best.select(
-        "title", "genre", matched.alias("matched"), pending.alias("pending"),
+        "title", "genre", matched.alias("matched"), pending.alias("pending"), "b.content_type", "b.content_id",
         *[F.when(matched, F.col(f"b.{f}")).otherwise(F.lit("")).alias(f) for f in ["description", "thumbnail", "subgenre", "age_rating", "cast"]],
     )
     return out
@@ -295,17 +296,6 @@ def catalogue_enrichment(
 # -------------------------------------------------------------- requests
 
 
-def catalog_search_requests(pairs: DataFrame, search: DataFrame) -> DataFrame:
-    """A search request per content type for each pair's title, unless a response has landed."""
-    reqs = pairs.select(
-        F.lit("catalog_search").alias("kind"),
-        F.explode(F.array(F.lit("tv"), F.lit("movie"))).alias("content_type"),
-        F.col("title").alias("query"),
-    ).where(F.col("query").isNotNull())
-    landed = search.select("query", "content_type").distinct()
-    return reqs.join(landed, ["query", "content_type"], "left_anti").distinct()
-
-
 def build_item_requests(matches: DataFrame, parsed_items: DataFrame) -> DataFrame:
     """Detail, credits and ratings requests for matched items that have not landed."""
     reqs = matches.where("matched").select(

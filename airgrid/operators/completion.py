@@ -148,7 +148,7 @@ def apply_fill_replies(rows: DataFrame, replies: DataFrame, only_missing: bool =
 
 
 def pending_fill_requests(incomplete: DataFrame, replies: DataFrame) -> DataFrame:
-    """Selected titles with no landed fill reply row (a NULL reply counts as answered)."""
+    """Selected titles (title, genre) with no landed fill reply row (a NULL reply counts as answered)."""
     landed = replies.where(F.col("kind") == "fill").select(F.col("subject").alias("title")).distinct()
     sel = incomplete.where("selected").select("title", "genre")
     return sel.join(landed, "title", "left_anti").distinct()

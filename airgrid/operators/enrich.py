@@ -26,6 +26,7 @@ never written to the cache.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,127 +89,136 @@ def cast_after_translation(cast: Column, translated: Column, t_pending: Column)
     )
 
 
-def enrichment_stages(
-    misses: DataFrame,
-    overrides: DataFrame,
-    label_rules: DataFrame,
-    catalog_search: DataFrame,
-    catalog_items: DataFrame,
-    search_pages: DataFrame,
-    llm_replies: DataFrame,
-    rank_overrides: dict[str, int] = catalog.RANK_OVERRIDES,
-    image_base: str = catalog.IMAGE_BASE,
-    country: str = "KR",
-    cut: Callable[[DataFrame], DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """Every intermediate table of the enrichment, by name.
+class Enrichment:
+    """The enrichment of missed titles as a graph of tables.
+
+    Each table is built when it is first asked for, with those it needs and no
+    others, so a job that lists requests never runs the later steps.
 
     ``cut`` materialises a table that later steps read more than once (the
-    pairs before translation, which feed both the translation lookup and its
-    join, and the pairs before the fill, which split into two branches); a
-    reliable checkpoint there keeps the plan small and makes a lost executor
-    recompute only the last step.  Without it the plan stays lazy.
+    pairs before translation and the pairs before the fill); a reliable
+    checkpoint there keeps the plan small and makes a lost executor recompute
+    only the last step.  Without it the plan stays lazy.
     """
-    cut = cut or (lambda d: d)
-    overridden, sports, rest = _settled(misses, overrides)
-
-    parsed_search = catalog.parse_catalog_search(catalog_search)
-    wide = catalog.items_wide(catalog.parse_catalog_items(catalog_items))
-    cat = catalog.catalogue_enrichment(rest, parsed_search, wide, rank_overrides, image_base, country)
-    web = web_search_enrichment(rest, search_pages)
 
-    w = web.select(
-        *PAIR, "hint", F.col("thumbnail").alias("w_thumbnail"), F.col("cast").alias("w_cast"), "info_landed", "cast_landed"
-    )
-    df = cat.join(w, PAIR, "left")
-    df = df.withColumn(
-        "thumbnail", F.when(F.coalesce(F.col("thumbnail"), F.lit("")) != "", F.col("thumbnail")).otherwise(F.col("w_thumbnail"))
-    )
-    hinted = L.reclassify(F.coalesce("hint", F.lit("")), F.col("genre"), F.col("subgenre"))
-    df = df.withColumn("listed_genre", F.col("genre")).withColumn("_gs", hinted)
-    df = df.withColumn("genre", F.col("_gs.genre")).withColumn("subgenre", F.col("_gs.subgenre")).drop("_gs")
-    df = labels.with_label_context(df, label_rules)
-    df = df.withColumn("subgenre", L.drop_forbidden(F.col("genre"), F.col("subgenre"), labels.allowed_for(F.lit(L.VARIETY))))
-    df = cut(labels.drop_context(df))
-
-    translations = completion.apply_translations(df.select("cast"), llm_replies)
-    tr = translations.select(F.col("cast").alias("_tc"), F.col("translated").alias("_tr"), F.col("pending").alias("_tp"))
-    df = df.join(tr, df["cast"] == tr["_tc"], "left")
-    needs_tr = F.col("cast").isNotNull() & (F.col("cast") != "") & text.all_ascii(F.col("cast")) & (F.size(completion.cast_names(F.col("cast"))) > 0)
-    df = df.withColumn("translation_pending", needs_tr & F.coalesce("_tp", F.lit(True)))
-    df = df.withColumn("cast", cast_after_translation(F.col("cast"), F.col("_tr"), F.col("_tp"))).drop("_tc", "_tr", "_tp")
-    translated = df
-
-    cast_gap = text.is_blank(F.col("cast")) | (F.col("cast") == SENTINEL)
-    df = df.withColumn("cast_search_pending", cast_gap & ~F.col("cast_landed"))
-    df = df.withColumn("cast", F.when(cast_gap & (F.col("w_cast") != ""), F.col("w_cast")).otherwise(F.col("cast")))
-    coalesced = df
-
-    df = labels.with_label_context(df, label_rules)
-    df = df.withColumn("subgenre", L.drop_conflicting(F.col("genre"), F.col("subgenre"), labels.allowed_for(F.lit(L.DRAMA))))
-    df = df.withColumn("subgenre", labels.repair_column(F.col("genre"), F.col("subgenre"), F.col("description"), F.col("hint")))
-    df = labels.drop_context(df)
-    repaired = df
-
-    # A prompt waits until every lookup of its title is answered, or it would ask for what is still to come.
-    waiting = F.col("pending") | ~F.col("info_landed") | F.col("translation_pending") | F.col("cast_search_pending")
-    df = completion.select_incomplete(df).withColumn("settled", ~waiting)
-    df = cut(df.withColumn("selected", F.col("selected") & F.col("settled")))
-    incomplete = df
-    filled = completion.apply_fill_replies(df.where("selected"), llm_replies)
-    filled = labels.with_label_context(filled, label_rules)
-    filled = filled.withColumn(
-        "subgenre", labels.repair_column(F.col("genre"), F.col("subgenre"), F.col("description"), F.col("hint"))
-    )
-    filled = labels.drop_context(filled)
-    unselected = df.where(~F.col("selected")).withColumn("answered", F.lit(False))
-    df = filled.unionByName(unselected)
-    after_fill = df
-
-    df = df.withColumn("description", text.tidy_description(F.col("description")))
-    df = df.withColumn("age_rating", text.normalize_age_rating(F.col("age_rating")))
-    folded = L.fold(F.col("genre"), F.col("subgenre"))
-    df = df.withColumn("_gs", folded).withColumn("genre", F.col("_gs.genre")).withColumn("subgenre", F.col("_gs.subgenre")).drop("_gs")
-
-    pending = (
-        F.col("pending")
-        | ~F.col("info_landed")
-        | F.col("translation_pending")
-        | F.col("cast_search_pending")
-        | (F.col("selected") & ~F.col("answered"))
-    )
-    looked_up = df.withColumn("pending", pending)
-
-    known = [F.when(~F.col("pending"), F.col(f)).alias(f) for f in SIX_FIELDS if f != "genre"]
-    genre = F.when(F.col("pending"), F.col("listed_genre")).otherwise(F.col("genre")).alias("genre")
-    final = looked_up.select("title", "listed_genre", genre, *known, "pending", F.lit("lookup").alias("source"))
-    fixed = [
-        overridden.select("title", "listed_genre", *SIX_FIELDS, F.lit(False).alias("pending"), F.lit("override").alias("source")),
-        sports.select("title", "listed_genre", *SIX_FIELDS, F.lit(False).alias("pending"), F.lit("sports").alias("source")),
-    ]
-    enriched = final
-    for f in fixed:
-        enriched = enriched.unionByName(f)
-
-    return {
-        "overridden": overridden,
-        "sports": sports,
-        "catalogue": cat,
-        "web": web,
-        "translated": translated,
-        "coalesced": coalesced,
-        "repaired": repaired,
-        "incomplete": incomplete,
-        "after_fill": after_fill,
-        "enriched": enriched,
-        "parsed_search": parsed_search,
-        "items": wide,
-        "rest": rest,
-    }
+    def __init__(
+        self,
+        misses: DataFrame,
+        overrides: DataFrame,
+        label_rules: DataFrame,
+        catalog_search: DataFrame,
+        catalog_items: DataFrame,
+        search_pages: DataFrame,
+        llm_replies: DataFrame,
+        rank_overrides: dict[str, int] = catalog.RANK_OVERRIDES,
+        image_base: str = catalog.IMAGE_BASE,
+        country: str = "KR",
+        cut: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.misses, self.overrides, self.label_rules = misses, overrides, label_rules
+        self.search_bodies, self.item_bodies = catalog_search, catalog_items
+        self.search_pages, self.llm_replies = search_pages, llm_replies
+        self.options = (rank_overrides, image_base, country)
+        self.cut = cut or (lambda d: d)
+
+    @cached_property
+    def settled(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return _settled(self.misses, self.overrides)
+
+    @property
+    def rest(self) -> DataFrame:
+        """Pairs that need lookups."""
+        return self.settled[2]
+
+    @cached_property
+    def parsed_search(self) -> DataFrame:
+        return catalog.parse_catalog_search(self.search_bodies)
+
+    @cached_property
+    def parsed_items(self) -> DataFrame:
+        return catalog.parse_catalog_items(self.item_bodies)
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        return catalog.catalogue_enrichment(self.rest, self.parsed_search, catalog.items_wide(self.parsed_items), *self.options)
+
+    @cached_property
+    def merged(self) -> DataFrame:
+        """Catalogue and web search together, genres reclassified and films without forbidden labels."""
+        w = web_search_enrichment(self.rest, self.search_pages).select(
+            *PAIR, "hint", F.col("thumbnail").alias("w_thumbnail"), F.col("cast").alias("w_cast"), "info_landed", "cast_landed"
+        )
+        df = self.catalogue.join(w, PAIR, "left")
+        df = df.withColumn(
+            "thumbnail", F.when(F.coalesce(F.col("thumbnail"), F.lit("")) != "", F.col("thumbnail")).otherwise(F.col("w_thumbnail"))
+        )
+        hinted = L.reclassify(F.coalesce("hint", F.lit("")), F.col("genre"), F.col("subgenre"))
+        df = df.withColumn("listed_genre", F.col("genre")).withColumn("_gs", hinted)
+        df = df.withColumn("genre", F.col("_gs.genre")).withColumn("subgenre", F.col("_gs.subgenre")).drop("_gs")
+        df = labels.with_label_context(df, self.label_rules)
+        df = df.withColumn("subgenre", L.drop_forbidden(F.col("genre"), F.col("subgenre"), labels.allowed_for(F.lit(L.VARIETY))))
+        return self.cut(labels.drop_context(df))
+
+    @cached_property
+    def translated(self) -> DataFrame:
+        """Latin-script casts replaced by their landed translations; only rows that have one are joined."""
+        latin = F.coalesce((F.col("cast") != "") & text.all_ascii(F.col("cast")), F.lit(False))
+        foreign = self.merged.where(latin)
+        tr = completion.apply_translations(foreign.select("cast"), self.llm_replies).select(
+            F.col("cast").alias("_tc"), F.col("translated").alias("_tr"), F.col("pending").alias("_tp")
+        )
+        df = foreign.join(tr, foreign["cast"] == tr["_tc"], "left")
+        named = F.size(completion.cast_names(F.col("cast"))) > 0
+        df = df.withColumn("translation_pending", named & F.coalesce("_tp", F.lit(True)))
+        df = df.withColumn("cast", cast_after_translation(F.col("cast"), F.col("_tr"), F.col("_tp"))).drop("_tc", "_tr", "_tp")
+        return df.unionByName(self.merged.where(~latin).withColumn("translation_pending", F.lit(False)))
+
+    @cached_property
+    def coalesced(self) -> DataFrame:
+        """Missing casts taken from web search."""
+        cast_gap = text.is_blank(F.col("cast")) | (F.col("cast") == SENTINEL)
+        df = self.translated.withColumn("cast_search_pending", cast_gap & ~F.col("cast_landed"))
+        return df.withColumn("cast", F.when(cast_gap & (F.col("w_cast") != ""), F.col("w_cast")).otherwise(F.col("cast")))
+
+    def _repair(self, df: DataFrame) -> DataFrame:
+        subgenre = labels.repair_column(F.col("genre"), F.col("subgenre"), F.col("description"), F.col("hint"))
+        return labels.drop_context(df.withColumn("subgenre", subgenre))
+
+    @cached_property
+    def incomplete(self) -> DataFrame:
+        """All looked-up pairs with repaired labels, and which of them go to the language model."""
+        df = labels.with_label_context(self.coalesced, self.label_rules)
+        df = df.withColumn("subgenre", L.drop_conflicting(F.col("genre"), F.col("subgenre"), labels.allowed_for(F.lit(L.DRAMA))))
+        # A prompt waits until every lookup of its title is answered, or it would ask for what is still to come.
+        waiting = F.col("pending") | ~F.col("info_landed") | F.col("translation_pending") | F.col("cast_search_pending")
+        df = completion.select_incomplete(self._repair(df)).withColumn("settled", ~waiting)
+        return self.cut(df.withColumn("selected", F.col("selected") & F.col("settled")))
+
+    @cached_property
+    def after_fill(self) -> DataFrame:
+        filled = completion.apply_fill_replies(self.incomplete.where("selected"), self.llm_replies)
+        filled = self._repair(labels.with_label_context(filled, self.label_rules))
+        return filled.unionByName(self.incomplete.where(~F.col("selected")).withColumn("answered", F.lit(False)))
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """Six fields per pair, with ``pending`` and the settling ``source``."""
+        df = self.after_fill.withColumn("description", text.tidy_description(F.col("description")))
+        df = df.withColumn("age_rating", text.normalize_age_rating(F.col("age_rating")))
+        df = df.withColumn("_gs", L.fold(F.col("genre"), F.col("subgenre")))
+        df = df.withColumn("genre", F.col("_gs.genre")).withColumn("subgenre", F.col("_gs.subgenre")).drop("_gs")
+        looked_up = df.withColumn("pending", ~F.col("settled") | (F.col("selected") & ~F.col("answered")))
+
+        known = [F.when(~F.col("pending"), F.col(f)).alias(f) for f in SIX_FIELDS if f != "genre"]
+        genre = F.when(F.col("pending"), F.col("listed_genre")).otherwise(F.col("genre")).alias("genre")
+        enriched = looked_up.select("title", "listed_genre", genre, *known, "pending", F.lit("lookup").alias("source"))
+        for fixed, source in zip(self.settled, ("override", "sports")):
+            enriched = enriched.unionByName(
+                fixed.select("title", "listed_genre", *SIX_FIELDS, F.lit(False).alias("pending"), F.lit(source).alias("source"))
+            )
+        return enriched
 
 
 def enrich_titles(misses: DataFrame, overrides, label_rules, catalog_search, catalog_items, search_pages, llm_replies, **kw) -> DataFrame:
     """Six fields per missed (title, listed genre), with ``pending`` and the settling ``source``."""
-    return enrichment_stages(
-        misses, overrides, label_rules, catalog_search, catalog_items, search_pages, llm_replies, **kw
-    )["enriched"]
+    return Enrichment(misses, overrides, label_rules, catalog_search, catalog_items, search_pages, llm_replies, **kw).enriched

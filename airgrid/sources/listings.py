@@ -58,6 +58,7 @@ def split_records(content: str) -> list[tuple[list[str], bool]]:
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Records after the header; a file without any gives one row without ``line_no``, which tells its layout."""
     for pdf in batches:
         out: dict[str, list] = {k: [] for k in ("file_name", "written_at", "layout", "header", "line_no", "fields", "open_quote")}
         for name, written, content in zip(pdf["file_name"], pdf["written_at"], pdf["content"]):
@@ -69,7 +70,8 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             header, _ = recs[0]
             layout = ",".join(header)
-            for no, (fields, open_quote) in enumerate(recs[1:], start=1):
+            numbered = list(enumerate(recs[1:], start=1)) or [(None, (None, None))]
+            for no, (fields, open_quote) in numbered:
                 out["file_name"].append(name)
                 out["written_at"].append(written)
                 out["layout"].append(layout)
@@ -77,12 +79,16 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["line_no"].append(no)
                 out["fields"].append(fields)
                 out["open_quote"].append(open_quote)
-        yield pd.DataFrame(out)
+        yield pd.DataFrame(out).astype({"line_no": "Int32", "open_quote": "boolean"})
 
 
-def listing_records(files: DataFrame) -> DataFrame:
-    """One row per CSV record after the header, with its file's header and layout."""
-    return files.select("file_name", "written_at", "content").mapInPandas(_records, RECORD_SCHEMA)
+def listing_records(files: DataFrame, with_empty: bool = False) -> DataFrame:
+    """One row per CSV record after the header, with its file's header and layout.
+
+    ``with_empty`` adds a row without ``line_no`` for each file that holds a header only.
+    """
+    records = files.select("file_name", "written_at", "content").mapInPandas(_records, RECORD_SCHEMA)
+    return records if with_empty else records.where(F.col("line_no").isNotNull())
 
 
 _INT = "^-?[0-9]+$"
@@ -137,11 +143,11 @@ def listing_quarantine(files: DataFrame) -> DataFrame:
 
 def listing_layouts(files: DataFrame) -> DataFrame:
     """Files and records per header layout."""
-    recs = typed_records(_dedupe_headers(listing_records(files)))
+    recs = typed_records(_dedupe_headers(listing_records(files, with_empty=True)))
     return recs.groupBy("layout").agg(
         F.count_distinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("malformed"),
+        F.count("line_no").alias("records"),
+        F.count(F.when(F.col("line_no").isNotNull() & F.col("reason").isNotNull(), 1)).alias("malformed"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.functions import text
-from airgrid.operators import cache, catalog, completion, enrich, ids, labels, requests, rules, schedule
+from airgrid.operators import broadcasts, cache, catalog, completion, enrich, ids, labels, requests, retries, rules, schedule
 from airgrid.plans import backfill, daily, rounds, store
 from airgrid.sources import listings as listing_src
 from airgrid.sources import pages as page_src
@@ -594,6 +594,46 @@ def enrich_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enrichment(spark, data_dir).enriched
 
 
+# ------------------------------------------------------- what was broadcast
+
+
+def broadcast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slot of the feed with its real start and end."""
+    timeline = broadcasts.broadcast_timeline(_schedule(spark, data_dir))
+    return timeline.select("channel", "broadcast_date", "seq", "title", "episode", "starts_at", "ends_at")
+
+
+def episode_showings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First showings and repeats of every episode."""
+    return broadcasts.episode_showings(broadcasts.broadcast_timeline(_schedule(spark, data_dir)))
+
+
+def title_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All broadcast titles with airing figures and cached metadata."""
+    return broadcasts.title_catalogue(_schedule(spark, data_dir), cache.dedupe_title_cache(_cache_rows(spark, data_dir)))
+
+
+def cast_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and the broadcast titles they appear in."""
+    return broadcasts.cast_index(title_catalogue(spark, data_dir))
+
+
+def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landing of a channel-day changed against the one before it."""
+    return broadcasts.schedule_changes(_src(spark, data_dir).table("slot_feed"))
+
+
+def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata requests to send again."""
+    return retries.retry_requests(*(_src(spark, data_dir).table(name) for name in rounds.LANDED))
+
+
+def relabel_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored titles without the labels that clash with their genre."""
+    stored = cache.dedupe_title_cache(_cache_rows(spark, data_dir)).select("title", "genre", "subgenre")
+    return labels.relabel_cache(stored, _src(spark, data_dir).table("label_rules"))
+
+
 # ------------------------------------------------------------- streaming
 
 

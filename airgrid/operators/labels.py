@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions import labels as L
+from airgrid.functions.text import strip_ws
 from airgrid.operators.rules import allowed_labels, attach_one_row, keyword_rules
 
 CONTEXT_COLUMNS = ["_allowed_map", "_rules_map"]
@@ -125,3 +126,25 @@ def label_quality_report(rows: DataFrame, label_rules: DataFrame, sentinel: str
         F.count(F.when(~blank & all_ok, 1)).alias("all_allowed"),
         F.count(F.when(~blank & ~all_ok, 1)).alias("some_unknown"),
     )
+
+
+def relabel_cache(rows: DataFrame, label_rules: DataFrame) -> DataFrame:
+    """``rows`` plus ``relabelled``, the labels that suit the genre, and ``removed``; each label is judged on its own."""
+    genre = F.col("genre")
+    found = F.filter(F.transform(F.split(F.coalesce("subgenre", F.lit("")), ","), strip_ws), lambda x: x != "")
+
+    def allowed(g: Column, label: Column) -> Column:
+        return F.coalesce(F.array_contains(allowed_for(g), label), F.lit(False))
+
+    def clashes(label: Column) -> Column:
+        wrong = (
+            F.when(genre == L.FILM, allowed(F.lit(L.VARIETY), label) | (label == L.CRIME_THRILLER))
+            .when(genre == L.DRAMA, F.lit(True))
+            .when(genre == L.VARIETY, label.isin(L.DRAMA_ONLY_LABELS))
+            .otherwise(F.lit(False))
+        )
+        return wrong & ~allowed(genre, label) & (label != L.COMEDY)
+
+    judged = with_label_context(rows, label_rules).withColumn("_found", found)
+    kept = F.array_join(F.filter("_found", lambda x: ~clashes(x)), ", ")
+    return drop_context(judged.withColumns({"relabelled": kept, "removed": F.filter("_found", clashes)})).drop("_found")

@@ -29,7 +29,7 @@ GENRE_ALIASES = {"연예/오락": "예능", "뉴스/정보": "보도", "만화":
 _AIRTIME = "^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 
-def _page_order() -> Window:
+def page_order() -> Window:
     """Page order inside a channel-day; repeated seq values fall back to text order.
 
     Rows equal in seq, airtime and raw_title are ordered by genre (NULL
@@ -144,7 +144,7 @@ def map_genre(rows: DataFrame, aliases: dict[str, str] = GENRE_ALIASES) -> DataF
 def derive_runtime(rows: DataFrame) -> DataFrame:
     """Whole minutes to the next slot in page order; past midnight adds a day; last slot 60."""
     sec = airtime_seconds(F.col("airtime"))
-    nxt = F.lead(sec).over(_page_order())
+    nxt = F.lead(sec).over(page_order())
     gap = F.when(nxt - sec < 0, nxt - sec + 86400).otherwise(nxt - sec)
     runtime = F.coalesce(F.floor(gap / 60).cast("int"), F.lit(60))
     return rows.withColumn("runtime", runtime)
@@ -156,7 +156,7 @@ def slot_overlap_report(rows: DataFrame) -> DataFrame:
     More than one midnight means that the lines are out of time order.
     """
     sec = airtime_seconds(F.col("airtime"))
-    marked = rows.withColumn("_wraps", F.lead(sec).over(_page_order()) < sec)
+    marked = rows.withColumn("_wraps", F.lead(sec).over(page_order()) < sec)
     return marked.groupBy("channel", "broadcast_date").agg(
         F.count(F.lit(1)).alias("slots"),
         F.count_if(F.col("runtime") == 0).alias("zero_runtime"),
@@ -172,7 +172,7 @@ def merge_adjacent_slots(rows: DataFrame) -> DataFrame:
     first row of a pair is kept with both genres concatenated (NULL read as
     ''), an odd last row stays single.  Computed with running windows only.
     """
-    w = _page_order()
+    w = page_order()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_air = F.lag("airtime").over(w)
     rn = F.row_number().over(w)
@@ -209,7 +209,7 @@ def merge_repeated_titles(rows: DataFrame) -> DataFrame:
     length.  The run aggregate is clustered on the channel-day, so it reuses
     the window's exchange.
     """
-    w = _page_order()
+    w = page_order()
     prev = F.lag("title").over(w)
     start = F.col("title").isNull() | prev.isNull() | (F.col("title") != prev)
     df = rows.withColumn("_start", start.cast("int"))

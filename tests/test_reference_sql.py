@@ -11,9 +11,14 @@ import duckdb
 import pytest
 
 from airgrid import jobs
+from airgrid.operators import broadcast_sql
 from airgrid.operators import reference_sql as ref
 
 CASES = [
+    ("broadcast_timeline", broadcast_sql.TIMELINE_SQL),
+    ("title_catalogue", broadcast_sql.TITLE_CATALOGUE_SQL),
+    ("cast_index", broadcast_sql.CAST_INDEX_SQL),
+    ("schedule_changes", broadcast_sql.SCHEDULE_CHANGES_SQL),
     ("ingest_slot_feed", ref.LATEST_LANDING_SQL),
     ("quarantine_channel_days", ref.CHANNEL_DAY_VERDICT_SQL),
     ("drop_off_air", ref.ON_AIR_SLOTS_SQL),

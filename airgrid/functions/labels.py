@@ -1,8 +1,7 @@
 """Subgenre label rules as column expressions.
 
 The rule data arrives as columns: ``allowed`` is the array of labels allowed
-for the row's genre and ``rules`` the genre's keyword rules sorted by priority
-(see ``airgrid.operators.labels.with_label_context``).  Everything here is
+for the row's genre (see ``airgrid.operators.labels.with_label_context``).  Everything here is
 a native higher-order array expression, evaluated in the JVM per row.
 """
 
@@ -60,13 +59,6 @@ def normalize_for_keywords(c: Column) -> Column:
     return squash_ws(F.lower(F.regexp_replace(c, "(?U)[^\\p{L}\\p{Nd}_\\s]", " ")))
 
 
-def classify(text_norm: Column, rules: Column) -> Column:
-    """Label of the first rule whose keyword occurs in the normalised text, else ''."""
-    rules = F.coalesce(rules, F.array().cast("array<struct<priority:int,label:string,kw:string>>"))
-    first = F.get(F.filter(rules, lambda r: F.instr(text_norm, r["kw"]) > 0), 0)
-    return F.coalesce(first["label"], F.lit(""))
-
-
 def fallback_label(txt: Column, genre: Column) -> Column:
     """First keyword group found in the text decides; a genre mismatch gives ''."""
     out = F.lit("")
@@ -103,13 +95,13 @@ def drop_conflicting(genre: Column, subgenre: Column, drama_allowed: Column) ->
     )
 
 
-def repair(genre, subgenre, description, hint, allowed, rules, drama_allowed) -> Column:
-    """Allowed labels if any; else a keyword guess that survives the checks; else the fallback."""
+def repair(genre, subgenre, description, hint, allowed, guess, drama_allowed) -> Column:
+    """Allowed labels if any; else the keyword ``guess`` if it survives the checks; else the fallback."""
     desc = F.coalesce(description, F.lit(""))
     hint = F.coalesce(hint, F.lit(""))
     allowed = F.coalesce(allowed, _empty())
     tier1 = keep_allowed(subgenre, allowed)
-    guess = drop_conflicting(genre, classify(normalize_for_keywords(F.concat_ws(" ", hint, desc)), rules), drama_allowed)
+    guess = drop_conflicting(genre, guess, drama_allowed)
     tier3 = fallback_label(F.concat_ws(" ", desc, hint), genre)
     return (
         F.when(tier1 != "", tier1)

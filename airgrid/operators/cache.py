@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions import text
+from airgrid.operators.keywords import with_first_rule
 from airgrid.sources.tables import CACHE_COLUMNS, SIX_FIELDS
 
 SPORTS = "스포츠"
@@ -96,31 +97,21 @@ def apply_genre_defaults(pairs: DataFrame) -> DataFrame:
 
 
 def keyword_override_rules(overrides: DataFrame) -> DataFrame:
-    """Keyword rules as one row holding an array sorted by priority, keywords lower-cased."""
-    rules = overrides.where(F.col("match_kind") == "keyword").select(
-        "priority",
-        F.filter(
-            F.transform(F.coalesce("keywords", F.array().cast("array<string>")), lambda k: F.lower(k)),
-            lambda k: k.isNotNull() & (k != ""),
-        ).alias("kws"),
-        *FIVE_FIELDS,
+    """One row per keyword, lower-cased, with its rule: priority and five fields."""
+    rules = overrides.where(F.col("match_kind") == "keyword").withColumn("keyword", F.explode("keywords"))
+    return rules.select(
+        F.lit("title").alias("scope"), F.lower("keyword").alias("keyword"),
+        F.struct("priority", *FIVE_FIELDS).alias("rule"),
     )
-    return rules.agg(F.array_sort(F.collect_list(F.struct("priority", "kws", *FIVE_FIELDS))).alias("_kw_rules"))
 
 
 def apply_keyword_overrides(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """The first keyword rule contained in the title (ignoring case) sets five fields; cast is kept."""
-    from airgrid.operators.rules import attach_one_row
-
-    with_rules = attach_one_row(rows, keyword_override_rules(overrides))
-    low = F.lower(F.col("title"))
-    win = F.get(
-        F.filter(F.col("_kw_rules"), lambda r: F.exists(r["kws"], lambda k: F.instr(low, k) > 0)), 0
-    )
-    out = with_rules.withColumn("_win", win).withColumn("rule", F.col("_win.priority"))
+    ruled = with_first_rule(rows, F.lit("title"), F.lower("title"), keyword_override_rules(overrides), "_win")
+    out = ruled.withColumn("rule", F.col("_win.priority"))
     for f in FIVE_FIELDS:
         out = out.withColumn(f, F.when(F.col("_win").isNotNull(), F.col(f"_win.{f}")).otherwise(F.col(f)))
-    return out.drop("_kw_rules", "_win")
+    return out.drop("_win")
 
 
 def upsert_cache(

@@ -180,25 +180,23 @@ class Enrichment:
         df = self.translated.withColumn("cast_search_pending", cast_gap & ~F.col("cast_landed"))
         return df.withColumn("cast", F.when(cast_gap & (F.col("w_cast") != ""), F.col("w_cast")).otherwise(F.col("cast")))
 
-    def _repair(self, df: DataFrame) -> DataFrame:
-        subgenre = labels.repair_column(F.col("genre"), F.col("subgenre"), F.col("description"), F.col("hint"))
-        return labels.drop_context(df.withColumn("subgenre", subgenre))
+    def _repair(self, df: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+        repaired = labels.repair_labels(df, self.label_rules, F.col("hint"), texts)
+        return repaired.withColumn("subgenre", F.col("repaired")).drop("repaired")
 
     @cached_property
     def incomplete(self) -> DataFrame:
         """All looked-up pairs with repaired labels, and which of them go to the language model."""
-        df = labels.with_label_context(self.coalesced, self.label_rules)
-        df = df.withColumn("subgenre", L.drop_conflicting(F.col("genre"), F.col("subgenre"), labels.allowed_for(F.lit(L.DRAMA))))
+        df = labels.drop_conflicting_labels(self.coalesced, self.label_rules)
         # A prompt waits until every lookup of its title is answered, or it would ask for what is still to come.
         waiting = F.col("pending") | ~F.col("info_landed") | F.col("translation_pending") | F.col("cast_search_pending")
-        df = completion.select_incomplete(self._repair(df)).withColumn("settled", ~waiting)
+        df = completion.select_incomplete(self._repair(df, self.merged)).withColumn("settled", ~waiting)
         return self.cut(df.withColumn("selected", F.col("selected") & F.col("settled")))
 
     @cached_property
     def after_fill(self) -> DataFrame:
         filled = completion.apply_fill_replies(self.incomplete.where("selected"), self.llm_replies)
-        filled = self._repair(labels.with_label_context(filled, self.label_rules))
-        return filled.unionByName(self.incomplete.where(~F.col("selected")).withColumn("answered", F.lit(False)))
+        return self._repair(filled).unionByName(self.incomplete.where(~F.col("selected")).withColumn("answered", F.lit(False)))
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """Subgenre label repair over whole tables.
 
-The label rule table is folded into one row holding two maps, genre ->
-allowed labels and genre -> keyword rules, and that row is attached to the
-fact rows through a one-row broadcast.  Rows can then look up the rules of
-whatever genre they hold at each step, with no shuffle of the fact rows.
+Each genre's distinct labels are folded into one map, which is attached to
+the fact rows through a one-row broadcast.  Rows can then look up the labels
+of whatever genre they hold at each step, with no shuffle of the fact rows.
+Keyword rules, which may be many more, are found through an index.
 """
 
 from __future__ import annotations
@@ -13,20 +13,14 @@ from pyspark.sql import functions as F
 
 from airgrid.functions import labels as L
 from airgrid.functions.text import strip_ws
+from airgrid.operators.keywords import with_first_rule
 from airgrid.operators.rules import allowed_labels, attach_one_row, keyword_rules
 
-CONTEXT_COLUMNS = ["_allowed_map", "_rules_map"]
-
-
 def label_context(label_rules: DataFrame) -> DataFrame:
-    """One row: ``_allowed_map`` and ``_rules_map`` keyed by genre."""
-    allowed = allowed_labels(label_rules).agg(
+    """One row with ``_allowed_map``: each genre's labels."""
+    return allowed_labels(label_rules).agg(
         F.map_from_entries(F.collect_list(F.struct("genre", "labels"))).alias("_allowed_map")
     )
-    rules = keyword_rules(label_rules, L.normalize_for_keywords).agg(
-        F.map_from_entries(F.collect_list(F.struct("genre", "rules"))).alias("_rules_map")
-    )
-    return attach_one_row(allowed, rules)
 
 
 def with_label_context(df: DataFrame, label_rules: DataFrame) -> DataFrame:
@@ -37,18 +31,17 @@ def allowed_for(genre: Column) -> Column:
     return F.try_element_at(F.col("_allowed_map"), genre)
 
 
-def rules_for(genre: Column) -> Column:
-    return F.try_element_at(F.col("_rules_map"), genre)
-
-
-def repair_column(genre: Column, subgenre: Column, description: Column, hint: Column) -> Column:
-    return L.repair(
-        genre, subgenre, description, hint, allowed_for(genre), rules_for(genre), allowed_for(F.lit(L.DRAMA))
-    )
+def drop_context(df: DataFrame) -> DataFrame:
+    return df.drop("_allowed_map")
 
 
-def drop_context(df: DataFrame) -> DataFrame:
-    return df.drop(*CONTEXT_COLUMNS)
+def _with_guess(
+    rows: DataFrame, label_rules: DataFrame, text: Column, name: str, texts: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` plus ``name``: the label of the genre's first keyword rule found in ``text``, else ''."""
+    rules = keyword_rules(label_rules, L.normalize_for_keywords)
+    found = with_first_rule(rows, F.col("genre"), L.normalize_for_keywords(text), rules, "_first", texts)
+    return found.withColumn(name, F.coalesce("_first.label", F.lit(""))).drop("_first")
 
 
 def keep_allowed_labels(rows: DataFrame, label_rules: DataFrame) -> DataFrame:
@@ -57,11 +50,8 @@ def keep_allowed_labels(rows: DataFrame, label_rules: DataFrame) -> DataFrame:
 
 
 def classify_by_keywords(rows: DataFrame, label_rules: DataFrame, hint: Column | None = None) -> DataFrame:
-    df = with_label_context(rows, label_rules)
-    h = F.coalesce(hint if hint is not None else F.lit(""), F.lit(""))
-    txt = F.concat_ws(" ", h, F.coalesce(F.col("description"), F.lit("")))
-    guess = L.classify(L.normalize_for_keywords(txt), rules_for(F.col("genre")))
-    return drop_context(df.withColumn("guess", guess))
+    text = F.concat_ws(" ", F.coalesce(hint if hint is not None else F.lit(""), F.lit("")), F.coalesce("description", F.lit("")))
+    return _with_guess(rows, label_rules, text, "guess")
 
 
 def fallback_label(rows: DataFrame, hint: Column | None = None) -> DataFrame:
@@ -92,11 +82,20 @@ def drop_conflicting_labels(rows: DataFrame, label_rules: DataFrame, per_label:
     return drop_context(df.withColumn("subgenre", sub))
 
 
-def repair_labels(rows: DataFrame, label_rules: DataFrame, hint: Column | None = None) -> DataFrame:
-    df = with_label_context(rows, label_rules)
-    h = hint if hint is not None else F.lit("")
-    rep = repair_column(F.col("genre"), F.col("subgenre"), F.col("description"), h)
-    return drop_context(df.withColumn("repaired", rep))
+def repair_labels(
+    rows: DataFrame, label_rules: DataFrame, hint: Column | None = None, texts: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` plus ``repaired``.
+
+    ``texts`` may name an earlier table with the same genres, descriptions and
+    hints.  Keywords are then searched there, so ``rows`` is computed only once.
+    """
+    hint = F.coalesce(hint if hint is not None else F.lit(""), F.lit(""))
+    genre, subgenre, allowed = F.col("genre"), F.col("subgenre"), allowed_for(F.col("genre"))
+    text = F.concat_ws(" ", hint, F.coalesce("description", F.lit("")))
+    df = _with_guess(with_label_context(rows, label_rules), label_rules, text, "_guess", texts)
+    fixed = L.repair(genre, subgenre, F.col("description"), hint, allowed, F.col("_guess"), allowed_for(F.lit(L.DRAMA)))
+    return drop_context(df.withColumn("repaired", fixed)).drop("_guess")
 
 
 def reclassify_by_hint(rows: DataFrame, hint: Column) -> DataFrame:

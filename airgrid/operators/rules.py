@@ -30,12 +30,7 @@ def allowed_labels(label_rules: DataFrame) -> DataFrame:
 
 
 def keyword_rules(label_rules: DataFrame, normalize) -> DataFrame:
-    """Per genre, its keyword rules sorted by priority, keywords normalised like the text."""
-    rules = (
-        label_rules.where(F.col("genre").isNotNull() & F.col("keyword").isNotNull())
-        .withColumn("kw", normalize(F.col("keyword")))
-        .where(F.col("kw") != "")
-    )
-    return rules.groupBy("genre").agg(
-        F.array_sort(F.collect_list(F.struct("priority", "label", "kw"))).alias("rules")
+    """scope (the genre), keyword (normalised like the text) and rule (priority, label)."""
+    return label_rules.where(F.col("keyword").isNotNull()).select(
+        F.col("genre").alias("scope"), normalize(F.col("keyword")).alias("keyword"), F.struct("priority", "label").alias("rule")
     )

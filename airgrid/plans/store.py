@@ -4,8 +4,8 @@ All state lives in partitioned Parquet tables under one root folder:
 
 * ``listings/broadcast_date=D``: the numbered daily listing;
 * ``channel_listings/broadcast_date=D/channel_name=C``: per-channel files;
-* ``cache/snapshot_date=D/version=V``: the title cache as written by a run for D;
-* ``cache_versions``: which version of each snapshot is current;
+* ``cache/snapshot_date=D/version=V``: the titles that a run for D changed, now and then all titles;
+* ``cache_versions``: which version of each snapshot is current, and which one it changes;
 * ``quarantine/broadcast_date=D``: rejected channel-days with their reason.
 
 A run replaces exactly the partitions of its own dates, also those that no
@@ -115,58 +115,108 @@ CACHE_DDL = (
     "title string, genre string, subgenre string, description string, thumbnail string, "
     "age_rating string, cast string, updated_on date, snapshot_date date"
 )
-POINTER_DDL = "snapshot_date date, version string, published_at timestamp"
+POINTER_DDL = "snapshot_date date, version string, after_date date, after_version string, published_at timestamp"
+CHANGES_IN_A_ROW = 30  # daily changes before a day's cache is written whole again
 
 
-def publish(spark: SparkSession, root: str, dates: list, version: str | None) -> None:
+def publish(spark: SparkSession, root: str, dates: list, version: str | None, after: tuple | None = None) -> None:
     """Make ``version`` the current snapshot of ``dates``; None withdraws their snapshots.
 
+    The first date's rows are changes to the snapshot ``after`` (date, version)
+    or, without it, a whole cache.  Each later date changes the one before it.
     The pointers are appended as one small file, which appears whole or not at all.
     """
     if dates:
-        days = F.explode(F.array(*[F.lit(d).cast("date") for d in dates])).alias("snapshot_date")
-        rows = spark.range(1, numPartitions=1).select(
-            days, F.lit(version).cast("string").alias("version"), F.current_timestamp().alias("published_at")
-        )
-        rows.write.mode("append").parquet(f"{root}/cache_versions")
+        earlier = [after or (None, None), *[(d, version) for d in dates[:-1]]]
+        pointers = F.array(*[
+            F.struct(
+                F.lit(d).cast("date").alias("snapshot_date"), F.lit(version).cast("string").alias("version"),
+                F.lit(on).cast("date").alias("after_date"), F.lit(v).cast("string").alias("after_version"),
+            )
+            for d, (on, v) in zip(dates, earlier, strict=True)
+        ])
+        rows = spark.range(1, numPartitions=1).select(F.inline(pointers)).withColumn("published_at", F.current_timestamp())
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/cache_versions")
+
 
+def _snapshot_parts(spark: SparkSession, root: str, wanted: Column) -> list[tuple]:
+    """The (date, version) parts of the newest published snapshot among the ``wanted`` dates, newest first.
 
-def current_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
-    """Per snapshot date, the version published last."""
+    Reads the pointers, one small row per published day, on the driver.
+    """
     if not _exists(spark, f"{root}/cache_versions"):
-        return None
+        return []
     pointers = spark.read.schema(POINTER_DDL).parquet(f"{root}/cache_versions")
-    newest = pointers.groupBy("snapshot_date").agg(
-        F.max_by("version", F.struct("published_at", "version")).alias("version")
+    last = F.max_by("version", F.struct("published_at", F.coalesce("version", F.lit("")))).alias("version")
+    newest = pointers.where(wanted).groupBy("snapshot_date").agg(last).where(F.col("version").isNotNull())
+    part = newest.orderBy(F.desc("snapshot_date")).first()
+    earlier = {(p.snapshot_date, p.version): (p.after_date, p.after_version) for p in pointers.collect()}
+    parts, at = [], tuple(part) if part else (None, None)
+    while at[1] is not None:
+        parts.append(at)
+        at = earlier[at]
+    return parts
+
+
+def _read_snapshot(spark: SparkSession, root: str, parts: list[tuple]) -> DataFrame:
+    """Each title as its newest part has it."""
+    names = [f"{day} {version}" for day, version in parts]
+    table = spark.read.schema(f"{CACHE_DDL}, removed boolean, version string").parquet(f"{root}/cache")
+    rows = table.where(F.concat_ws(" ", "snapshot_date", "version").isin(names))
+    if len(parts) > 1:
+        rest = [c for c in [*CACHE_COLUMNS, "removed"] if c != "title"]
+        newest = rows.groupBy("title").agg(F.max_by(F.struct(*rest), "snapshot_date").alias("r"))
+        rows = newest.select("title", "r.*").where(F.col("removed").isNull())
+    return rows.select(*CACHE_COLUMNS)
+
+
+def _changes(cache: DataFrame, before: DataFrame) -> DataFrame:
+    """Titles of ``cache`` that ``before`` lacks or has with other values, and those it has lost, marked ``removed``."""
+    rest = F.struct(*[c for c in CACHE_COLUMNS if c != "title"])
+    nothing = F.lit(None).cast(cache.select(rest.alias("r")).schema["r"].dataType)
+    both = cache.select("title", rest.alias("new"), nothing.alias("old")).union(
+        before.select("title", nothing.alias("new"), rest.alias("old"))
     )
-    return newest.where(F.col("version").isNotNull())
+    pairs = both.groupBy("title").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    changed = pairs.where(~F.col("new").eqNullSafe(F.col("old")))
+    return changed.select("title", "new.*", F.when(F.col("new").isNull(), True).alias("removed"))
 
 
-def write_cache_snapshots(snapshots: DataFrame, root: str, dates: list) -> None:
-    """Write the caches of ``dates`` (told apart by ``snapshot_date``) as a new version, then publish it.
+def write_cache_range(rows: DataFrame, root: str, dates: list) -> None:
+    """Write the caches of ``dates`` (ascending) as a new version, then publish it.
 
-    A run that stops before the last step leaves the earlier snapshots current.
+    ``rows`` holds the whole cache of the first date and, for each later
+    ``snapshot_date``, the titles that changed on it.  Of the first date, too,
+    only the changes to the snapshot before it are stored, unless there is
+    none or it already consists of many parts.  A run that stops before the
+    last step leaves the earlier snapshots current.  Titles are unique per date.
     """
-    version = uuid.uuid4().hex
+    spark, version = rows.sparkSession, uuid.uuid4().hex
+    first = F.lit(dates[0]).cast("date")
+    parts = _snapshot_parts(spark, root, F.col("snapshot_date") < first)
+    after = parts[0] if parts and len(parts) <= CHANGES_IN_A_ROW else None
+    if after:
+        changes = _changes(rows.where(F.col("snapshot_date") == first), _read_snapshot(spark, root, parts))
+        later = rows.where(F.col("snapshot_date") > first)
+        rows = changes.withColumn("snapshot_date", first).unionByName(later, allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("removed", F.lit(None).cast("boolean"))
     (
-        snapshots.select(*CACHE_COLUMNS, "snapshot_date", F.lit(version).alias("version"))
+        rows.select(*CACHE_COLUMNS, "removed", "snapshot_date", F.lit(version).alias("version"))
         .hint("rebalance", F.col("snapshot_date"))
         .write.mode("append").partitionBy("snapshot_date", "version").parquet(f"{root}/cache")
     )
-    publish(snapshots.sparkSession, root, dates, version)
+    publish(spark, root, dates, version, after)
 
 
 def write_cache_snapshot(cache: DataFrame, root: str, run_date) -> None:
-    write_cache_snapshots(cache.withColumn("snapshot_date", F.lit(run_date).cast("date")), root, [run_date])
+    """Store the cache of one day as ``write_cache_range`` does."""
+    write_cache_range(cache.withColumn("snapshot_date", F.lit(run_date).cast("date")), root, [run_date])
 
 
 def _newest_snapshot(spark: SparkSession, root: str, wanted: Column) -> DataFrame | None:
-    current = current_snapshots(spark, root)
-    newest = None if current is None else current.where(wanted).orderBy(F.desc("snapshot_date")).first()
-    if newest is None:
-        return None
-    this = (F.col("snapshot_date") == F.lit(newest["snapshot_date"])) & (F.col("version") == newest["version"])
-    return spark.read.schema(f"{CACHE_DDL}, version string").parquet(f"{root}/cache").where(this).select(*CACHE_COLUMNS)
+    parts = _snapshot_parts(spark, root, wanted)
+    return _read_snapshot(spark, root, parts) if parts else None
 
 
 def cache_snapshot_before(spark: SparkSession, root: str, run_date, seed: DataFrame) -> DataFrame:
@@ -197,5 +247,5 @@ def listings_before(spark: SparkSession, root: str, run_date) -> DataFrame | Non
 
 __all__ = [
     "OUTPUT_CONF", "output_root", "cut_lineage", "write_partitions", "cache_snapshot_before",
-    "write_cache_snapshot", "write_cache_snapshots", "publish", "read_cache_snapshot", "listings_before", "SCHEMAS",
+    "write_cache_snapshot", "write_cache_range", "publish", "read_cache_snapshot", "listings_before", "SCHEMAS",
 ]

@@ -50,6 +50,27 @@ def test_unpublished_snapshot_is_not_read(spark, out_dir):
     assert seen() == ["seed"]
 
 
+def test_snapshots_store_only_changes(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(store, "CHANGES_IN_A_ROW", 2)
+    days = [D1 + dt.timedelta(n) for n in range(5)]
+    caches = [{"a": "1", "b": None}, {"a": "1", "b": None, "c": "1"}, {"a": "2", "c": "1"}, {"a": "2", "b": "3", "c": "1"}]
+
+    def write(day, cache):
+        rows = [(title, genre, None, None, None, None, None, D1) for title, genre in cache.items()]
+        store.write_cache_snapshot(spark.createDataFrame(rows, store.CACHE_DDL.split(", snapshot_date")[0]), out_dir, day)
+
+    def read(day):
+        return {r.title: r.genre for r in store.read_cache_snapshot(spark, out_dir, day).collect()}
+
+    for day, cache in zip(days, caches):
+        write(day, cache)
+    assert [read(day) for day in days] == [*caches, {}]
+    stored = spark.read.parquet(f"{out_dir}/cache").groupBy("snapshot_date").count().orderBy("snapshot_date").collect()
+    assert [r["count"] for r in stored] == [2, 1, 2, 3]  # the fourth day is written whole again
+    write(days[1], {"z": "9"})  # a rerun leaves later days as they were
+    assert [read(day) for day in days[:4]] == [caches[0], {"z": "9"}, *caches[2:]]
+
+
 def test_refetched_page_with_bad_airtime_removes_the_slots(spark, out_dir):
     def page(page_id, airtime):
         times = (airtime, "09:00:00", "10:00:00")

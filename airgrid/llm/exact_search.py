@@ -3,7 +3,7 @@
 Vectors are tried in order of descending length, so once the length bound of
 a query falls below its k-th best score, the rest can't matter.  Vectors and
 queries are rotated onto the singular directions of the data; the products of
-the first few coordinates, plus the Cauchy-Schwarz bound of the remaining
+the first three quarters of the coordinates, plus the Cauchy-Schwarz bound of the remaining
 ones, rule out most other candidates.  What is left is scored in full.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airgrid.llm.vectors import best_per_query, search_blocks, usable_vectors
 from airgrid.sources.tables import read_table
 
-TILE = 1_024  # vectors tried between two looks at the bounds
+FIRST_TILE, LAST_TILE = 64, 1_024  # vectors tried between two looks at the bounds; doubles from tile to tile
 
 
 def largest_products(
@@ -26,7 +26,7 @@ def largest_products(
     order = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
     vec_ids, vectors = vec_ids[order], vectors[order]
     directions = np.linalg.svd(vectors.T @ vectors)[0]
-    head = max(1, vectors.shape[1] // 4)
+    head = max(1, vectors.shape[1] * 3 // 4)
     turned, turned_queries = vectors @ directions, queries @ directions
     length, query_length = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
     tail, query_tail = (np.linalg.norm(x[:, head:], axis=1) for x in (turned, turned_queries))
@@ -34,11 +34,12 @@ def largest_products(
 
     best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     least = np.full(len(queries), -np.inf)  # the k-th best score so far
-    for at in range(0, len(vectors), TILE):
+    at, size = 0, FIRST_TILE
+    while at < len(vectors):
         alive = np.flatnonzero(query_length * length[at] + slack >= least)
         if not len(alive):
             break
-        tile = slice(at, at + TILE)
+        tile = slice(at, at + size)
         bound = turned_queries[alive, :head] @ turned[tile, :head].T + np.outer(query_tail[alive], tail[tile])
         possible = bound + slack[alive, None] >= least[alive, None]
         possible &= query_ids[alive, None] != vec_ids[None, tile]
@@ -51,6 +52,7 @@ def largest_products(
         found, first, count = np.unique(best[0], return_index=True, return_counts=True)
         full = count == k
         least[found[full]] = best[2][first[full] + k - 1]
+        at, size = at + size, min(2 * size, LAST_TILE)
     return query_ids[best[0]], best[1], best[2]
 
 

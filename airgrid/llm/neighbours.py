@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from airgrid.llm.vectors import best_per_query, search_blocks, usable_vectors
 from airgrid.sources.tables import read_table
 
-PROJECTIONS = 8  # even, for the closed form of the distribution
-CERTAINTY = 0.97
+PROJECTIONS = 16  # even, for the closed form of the distribution
+# Vectors come up leaf by leaf, so most near ones are seen long before the test holds: a low certainty keeps recall high.
+CERTAINTY = 0.01
 LEAF = 64
 QUERIES_AT_ONCE = 256
 

@@ -53,3 +53,14 @@ def test_many_rules_stay_apart(spark):
     texts = spark.createDataFrame([(1, "x", "새 제목 2KLM"), (2, "x", "제목")], TEXTS)
     rows = {r.id: r.first for r in with_first_rule(texts, F.col("scope"), F.col("text"), rules, "first").collect()}
     assert rows[1].priority == int("2", 36) and rows[2] is None
+
+
+def test_texts_are_not_sent_to_every_task(spark):
+    """A text has hundreds of pieces, so these would fill the driver even if the texts look small."""
+    texts = spark.createDataFrame([(1, "x", "가나다 7")], TEXTS)
+    rules = spark.createDataFrame([("x", f"다 {n}", (n, "a label")) for n in range(500)], RULES)
+    found = with_first_rule(texts, F.col("scope"), F.col("text"), rules, "first")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    searches = [line for line in plan.splitlines() if "Join" in line and "Contains" in line]
+    assert searches and all("BroadcastHashJoin" in line and "BuildRight" in line for line in searches)
+    assert found.first()["first"].priority == 7

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from airgrid import jobs
 from airgrid.operators import schedule
 from airgrid.sources import pages as page_src
 from airgrid.sources.tables import read_table
@@ -28,3 +29,14 @@ def test_page_stream_equals_batch_build(spark, data_root, tmp_path):
     slots, _ = schedule.build_schedule(page_src.extract_slots(all_pages))
     want = slots.select("page_id", *schedule.SCHEDULE_COLUMNS)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_all_landed_files_are_one_batch(spark, data_root, tmp_path):
+    """Each batch rebuilds the dates that it touches, so a backlog of files must not give a batch each."""
+    pages = read_table(spark, os.path.join(data_root, "sf0.001"), "schedule_pages")
+    pages.repartition(3).write.parquet(str(tmp_path / "schedule_pages.parquet"))
+    got = jobs.stream_schedule_pages(spark, str(tmp_path))
+    commits = os.path.join(jobs.state_root(spark, str(tmp_path), "page_stream"), "_stream_checkpoint", "commits")
+    assert [name for name in os.listdir(commits) if name.isdigit()] == ["0"]
+    slots, _ = schedule.build_schedule(page_src.extract_slots(pages))
+    assert _rows(got) == _rows(slots.select(*got.columns))

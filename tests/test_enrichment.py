@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from airgrid.operators import catalog
 from airgrid.operators.enrich import Enrichment
 from airgrid.plans import rounds
 from airgrid.sources.tables import empty_table
@@ -82,3 +83,14 @@ def test_tables_are_built_on_demand(spark, stored):
     enrichment = Enrichment(*start(spark), *(stored[name] for name in rounds.LANDED), cut=cut)
     assert enrichment.rest.count() == 1 and enrichment.catalogue.where(F.col("matched")).count() == 1 and not cuts
     assert enrichment.enriched.count() == 1 and len(cuts) == 2
+
+
+def test_candidates_without_an_item_stay_out_of_the_item_join(spark):
+    """They have no key, so a join would collect them all in one task."""
+    pairs = spark.range(1_000).select(F.concat(F.lit("title "), "id").alias("title"), F.lit("영화").alias("genre"))
+    parsed = catalog.parse_catalog_search(empty_table(spark, "catalog_search"))
+    wide = catalog.items_wide(catalog.parse_catalog_items(empty_table(spark, "catalog_items")))
+    out = catalog.catalogue_enrichment(pairs, parsed, wide)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "isnotnull(content_id" in plan
+    assert out.where("pending").count() == 1_000

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from airgrid.operators import labels
 from airgrid.operators.keywords import keyword_index, with_first_rule
 
 RULES = "scope string, keyword string, rule struct<priority:int,label:string>"
@@ -64,3 +65,13 @@ def test_texts_are_not_sent_to_every_task(spark):
     searches = [line for line in plan.splitlines() if "Join" in line and "Contains" in line]
     assert searches and all("BroadcastHashJoin" in line and "BuildRight" in line for line in searches)
     assert found.first()["first"].priority == 7
+
+
+def test_label_repair_does_not_send_descriptions_to_every_task(spark):
+    rows = spark.createDataFrame([("예능", "", "가나다 7")], "genre string, subgenre string, description string")
+    rules = spark.createDataFrame([(n, "예능", f"라벨 {n}", f"다 {n}") for n in range(500)], "priority int, genre string, label string, keyword string")
+    repaired = labels.repair_labels(rows, rules)
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    searches = [line for line in plan.splitlines() if "Join" in line and "Contains" in line]
+    assert searches and all("BroadcastHashJoin" in line and "BuildRight" in line for line in searches)
+    assert repaired.first().repaired == "라벨 7"

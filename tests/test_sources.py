@@ -5,6 +5,8 @@ Every page, file and reply below is made up for the test.
 
 import datetime as dt
 
+import pandas as pd
+
 from airgrid.operators import completion
 from airgrid.sources import listings, pages, search
 
@@ -127,3 +129,10 @@ def test_translations_are_tidied_and_pending_without_a_reply(spark):
         "Park C": ("Park C", False),
         "Choi D": ("Choi D", True),
     }
+
+
+def test_records_are_passed_on_file_by_file():
+    """The records of a batch of files, held together, would fill a worker's memory."""
+    files = pd.DataFrame({"file_name": ["a", "b"], "written_at": [None, None], "content": ["x,y\n1,2\n3,4", "x\n5"]})
+    parts = list(listings._records(iter([files])))
+    assert [list(part["fields"]) for part in parts] == [[["1", "2"], ["3", "4"]], [["5"]]]

@@ -3,7 +3,9 @@
 import datetime as dt
 from collections import defaultdict
 
-from airgrid.operators import schedule
+from pyspark.sql import functions as F
+
+from airgrid.operators import cache, schedule
 from airgrid.sources.tables import read_table
 
 D = dt.date(2026, 1, 5)
@@ -166,3 +168,17 @@ def test_ingest_collapses_a_hot_group_of_copies(spark):
     first_shuffle = plan.rfind("Exchange hashpartitioning")
     below = plan[first_shuffle:]
     assert "HashAggregate" in below.split("RoundRobinPartitioning")[0]
+
+
+def test_titles_are_listed_once_with_their_airings(spark):
+    rows = [
+        ("c", None, n, f"{n:02d}:00:00", title, genre)
+        for n, (title, genre) in enumerate([("가나 1회", "드라마"), ("가나 1회", "드라마"), ("가나 2회", "드라마"), ("가나", None), (None, "영화")])
+    ]
+    feed = spark.createDataFrame(rows, SLOT)
+    listed = schedule.listed_titles(feed)
+    assert sorted((r.title, r.genre, r.airings) for r in listed.where("genre = '드라마'").collect()) == [("가나", "드라마", 1), ("가나", "드라마", 2)]
+    nothing = spark.createDataFrame([], "title string")
+    fast = cache.find_cache_misses(listed, nothing, F.col("airings"))
+    plain = cache.find_cache_misses(schedule.clean_slots(feed), nothing)
+    assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)

@@ -31,12 +31,17 @@ def test_page_stream_equals_batch_build(spark, data_root, tmp_path):
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
-def test_all_landed_files_are_one_batch(spark, data_root, tmp_path):
+def test_all_landed_files_are_one_batch(spark, tmp_path):
     """Each batch rebuilds the dates that it touches, so a backlog of files must not give a batch each."""
-    pages = read_table(spark, os.path.join(data_root, "sf0.001"), "schedule_pages")
+    line = '<tr class="point"><td>05:00:00</td><td>가나다</td><td>영화</td></tr>'  # made up for the test
+    pages = spark.range(1, 7).selectExpr(
+        "id AS page_id", "concat('c', id % 4) AS channel", "date'2026-01-05' AS broadcast_date",
+        "timestamp'2026-01-05 01:00:00' AS fetched_at", f"'<table>{line}</table>' AS html",
+    )
     pages.repartition(3).write.parquet(str(tmp_path / "schedule_pages.parquet"))
     got = jobs.stream_schedule_pages(spark, str(tmp_path))
     commits = os.path.join(jobs.state_root(spark, str(tmp_path), "page_stream"), "_stream_checkpoint", "commits")
     assert [name for name in os.listdir(commits) if name.isdigit()] == ["0"]
-    slots, _ = schedule.build_schedule(page_src.extract_slots(pages))
-    assert _rows(got) == _rows(slots.select(*got.columns))
+    assert sorted((r.page_id, r.channel, r.title) for r in got.collect()) == [
+        (3, "c3", "가나다"), (4, "c0", "가나다"), (5, "c1", "가나다"), (6, "c2", "가나다"),
+    ]

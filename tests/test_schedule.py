@@ -5,7 +5,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from airgrid.operators import cache, schedule
+from airgrid.functions import text
+from airgrid.operators import cache, requests, schedule
 from airgrid.sources.tables import read_table
 
 D = dt.date(2026, 1, 5)
@@ -182,3 +183,11 @@ def test_titles_are_listed_once_with_their_airings(spark):
     fast = cache.find_cache_misses(listed, nothing, F.col("airings"))
     plain = cache.find_cache_misses(schedule.clean_slots(feed), nothing)
     assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_titles_are_cleaned_after_airings_are_counted(spark):
+    feed = spark.createDataFrame([], SLOT)
+    misses = cache.find_cache_misses(schedule.listed_titles(feed), spark.createDataFrame([], "title string"), F.col("airings"))
+    plan = misses._jdf.queryExecution().optimizedPlan().toString()
+    # A test of the clean title, moved to the airings, would clean the title of each of them.
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]

@@ -191,3 +191,13 @@ def test_titles_are_cleaned_after_airings_are_counted(spark):
     plan = misses._jdf.queryExecution().optimizedPlan().toString()
     # A test of the clean title, moved to the airings, would clean the title of each of them.
     assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]
+
+
+def test_lookup_requests_clean_each_title_once(spark):
+    titles = spark.createDataFrame([("가나",), ("가나",)], "title string")
+    searched = spark.createDataFrame([("가나", "tv")], "query string, content_type string")
+    pages = spark.createDataFrame([("가나 정보", "info")], "query string, kind string")
+    wanted = requests.build_lookup_requests(titles, searched, pages)
+    assert sorted((r.kind, r.query) for r in wanted.collect()) == [("cast", "가나 출연진"), ("catalog_search", "가나")]
+    plan = wanted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(text.TITLE_TAGS[0]) == 1

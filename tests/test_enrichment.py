@@ -94,3 +94,12 @@ def test_candidates_without_an_item_stay_out_of_the_item_join(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in plan and "isnotnull(content_id" in plan
     assert out.where("pending").count() == 1_000
+
+
+def test_prompts_are_not_shuffled_to_find_equal_requests(spark, stored):
+    misses, overrides, label_rules = start(spark)
+    wanted = rounds.needed_requests(Enrichment(misses, overrides, label_rules, *(stored[name] for name in rounds.LANDED)))
+    plan = wanted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union")
+    rows = wanted.collect()
+    assert len(rows) == len(set(rows))

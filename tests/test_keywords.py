@@ -75,3 +75,20 @@ def test_label_repair_does_not_send_descriptions_to_every_task(spark):
     searches = [line for line in plan.splitlines() if "Join" in line and "Contains" in line]
     assert searches and all("BroadcastHashJoin" in line and "BuildRight" in line for line in searches)
     assert repaired.first().repaired == "라벨 7"
+
+
+def test_rows_without_a_text_are_spread_over_the_tasks(spark):
+    rows = spark.createDataFrame([(n, "x", "") for n in range(8000)], TEXTS)
+    rules = spark.createDataFrame([("x", "가", (1, "a label"))], RULES)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = with_first_rule(rows, F.col("scope"), F.col("text"), rules, "first")
+        counts = joined.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("rows"), F.count("first"))
+        tasks = [r.rows for r in counts.collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) == 8000 and max(tasks) < 2000

@@ -92,3 +92,11 @@ def test_rows_without_a_text_are_spread_over_the_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(tasks) == 8000 and max(tasks) < 2000
+
+
+def test_label_repair_does_not_shuffle_all_labels_with_every_row(spark):
+    rows = spark.createDataFrame([("예능", "", "가나다 7")], "genre string, subgenre string, description string")
+    rules = spark.createDataFrame([(1, "예능", "라벨", "다 7")], "priority int, genre string, label string, keyword string")
+    plan = labels.repair_labels(rows, rules)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]  # the last one to run comes first
+    assert "_text" not in joins[0] and any("_text" in line for line in joins[1:])

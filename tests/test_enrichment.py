@@ -103,3 +103,9 @@ def test_prompts_are_not_shuffled_to_find_equal_requests(spark, stored):
     assert plan.lstrip().startswith("Union")
     rows = wanted.collect()
     assert len(rows) == len(set(rows))
+
+
+def test_latest_response_is_shuffled_once(spark, stored):
+    latest = catalog.parse_catalog_items(stored["catalog_items"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "min_by" not in plan  # it would carry each body twice: as the value and to order by

@@ -105,6 +105,17 @@ def test_prompts_are_not_shuffled_to_find_equal_requests(spark, stored):
     assert len(rows) == len(set(rows))
 
 
+def test_item_join_carries_fields_not_responses(spark, stored):
+    """Responses are far longer than the fields read from them, and many titles may share an item."""
+    pairs = spark.createDataFrame([("달빛", "드라마")], "title string, genre string")
+    wide = catalog.items_wide(catalog.parse_catalog_items(stored["catalog_items"]))
+    out = catalog.catalogue_enrichment(pairs, catalog.parse_catalog_search(stored["catalog_search"]), wide)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.rindex("Join LeftOuter, ((content_type")]
+    assert "from_json" not in above
+    assert [(r.content_id, r.description, r.age_rating, r.cast) for r in out.collect()] == [(2, "두 번째 후보의 설명", "15", "Jane Doe")]
+
+
 def test_latest_response_is_shuffled_once(spark, stored):
     latest = catalog.parse_catalog_items(stored["catalog_items"])
     plan = latest._jdf.queryExecution().executedPlan().toString()

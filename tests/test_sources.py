@@ -6,6 +6,7 @@ Every page, file and reply below is made up for the test.
 import datetime as dt
 
 import pandas as pd
+import pyarrow as pa
 
 from airgrid.operators import completion
 from airgrid.sources import listings, pages, search
@@ -136,3 +137,19 @@ def test_records_are_passed_on_file_by_file():
     files = pd.DataFrame({"file_name": ["a", "b"], "written_at": [None, None], "content": ["x,y\n1,2\n3,4", "x\n5"]})
     parts = list(listings._records(iter([files])))
     assert [list(part["fields"]) for part in parts] == [[["1", "2"], ["3", "4"]], [["5"]]]
+
+
+def test_files_become_python_texts_one_at_a_time(monkeypatch):
+    """A batch holds as many files as fit 64 MB; as Python texts they would take several times that."""
+    sizes = []
+
+    def counted(files, split=listings._records):
+        return split(sizes.append(len(part)) or part for part in files)
+
+    monkeypatch.setattr(listings, "_records", counted)
+    batch = pa.record_batch({"file_name": ["a", "b"], "written_at": pa.array([T1, None]), "content": ["x,y\n1,2\n3,4", "x\n5"]})
+    rows = [row for part in listings._records_by_file(iter([batch])) for row in part.to_pylist()]
+    assert sizes == [1, 1]
+    assert [(r["file_name"], r["written_at"], r["line_no"], r["fields"]) for r in rows] == [
+        ("a", T1, 1, ["1", "2"]), ("a", T1, 2, ["3", "4"]), ("b", None, 1, ["5"]),
+    ]
